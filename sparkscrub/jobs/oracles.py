@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) for the jobs whose results SQL can state.
+
+Each entry is the SQL beside the job of the same name, over the tables registered
+as views under their names; the tests compare every such job with its SQL.
+"""
+
+ORACLES: dict[str, str] = {}
