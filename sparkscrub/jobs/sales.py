@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sparkscrub.functions import clean_number, qcol
 from sparkscrub.functions.columns import is_numeric, is_string
+from sparkscrub.jobs import sqltext as _q
 from sparkscrub.jobs.tables import read
 from sparkscrub.operators import (
     approx_distinct_profile, boxcox_transform, classify_columns, clean_urls, detect_dirty_numeric, detect_skewed_columns,
@@ -305,3 +306,139 @@ def legacy_clean_export(spark: SparkSession, folder: str) -> DataFrame:
     target = fresh_folder(spark, "legacy-chunks")
     written = write_chunks(_flat(df), target, keys, 100)
     return written.withColumn("url_columns", F.lit(",".join(urls))).withColumn("date_columns", F.lit(",".join(dates)))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+_NUMERIC_SALES = [c for c, k in _q.SALES_COLUMNS if k in ("bigint", "int", "decimal")]
+_STRING_SALES = [c for c, k in _q.SALES_COLUMNS if k == "string"]
+
+CLEANED_PRICE_AND_AREAS_SQL = (
+    f"SELECT sale_id, {_q.clean_number('sale_price')} AS sale_price, {_q.clean_number('land_square_feet')} AS land_square_feet, "
+    f"{_q.clean_number('gross_square_feet')} AS gross_square_feet FROM property_sales"
+)
+
+WIDENED_INTEGERS_SQL = (
+    "SELECT sale_id, CAST(block AS DOUBLE) AS block, CAST(lot AS DOUBLE) AS lot, CAST(residential_units AS DOUBLE) AS residential_units, "
+    "CAST(commercial_units AS DOUBLE) AS commercial_units, CAST(total_units AS DOUBLE) AS total_units, "
+    "CAST(year_built AS DOUBLE) AS year_built FROM property_sales"
+)
+
+LABEL_AND_FEATURES_SQL = (
+    f"SELECT sale_id, {_q.plain_number('trim(sale_price)')} AS label, "
+    f"[{', '.join(repr(c) for c, _ in _q.SALES_COLUMNS if c not in ('sale_id', 'sale_price'))}] AS feature_columns FROM property_sales"
+)
+
+NORMALIZED_PARCEL_AND_ZIP_SQL = (
+    f"SELECT sale_id, parcel_ref, {_q.normalized_id('parcel_ref')} AS parcel_ref_new, zip_code, "
+    f"{_q.normalized_id('zip_code')} AS zip_code_new FROM property_sales"
+)
+
+SHIFTED_YEAR_BUILT_SQL = (
+    "WITH m AS (SELECT min(year_built) AS m FROM property_sales) "
+    "SELECT sale_id, CAST(year_built AS DOUBLE) + CASE WHEN m <= 0 THEN abs(m) + 0.01 ELSE 0 END AS year_built FROM property_sales, m"
+)
+
+LOG_ASSESSED_VALUE_SQL = (
+    "SELECT sale_id, CASE WHEN assessed_value > 0 THEN round(ln(CAST(assessed_value AS DOUBLE)), 3) END AS assessed_value FROM property_sales"
+)
+
+_BOXCOX_CTES, _BOXCOX_VALUE = _q.boxcox_sql("property_sales", "sale_id", "year_built")
+BOXCOX_YEAR_BUILT_SQL = (
+    f"WITH {_BOXCOX_CTES} SELECT sale_id, CASE WHEN y > 0 THEN {_BOXCOX_VALUE} END AS year_built, "
+    "CAST((SELECT lam FROM best) AS DOUBLE) AS boxcox_lambda FROM ys"
+)
+
+MEAN_FILLED_UNITS_SQL = "SELECT sale_id, " + ", ".join(
+    f"coalesce(CAST({c} AS DOUBLE), (SELECT avg({c}) FROM property_sales)) AS {c}"
+    for c in ("residential_units", "commercial_units", "total_units", "year_built")) + " FROM property_sales"
+
+ROW_NUMBERS_SQL = (
+    "SELECT sale_id, received_at, source_file, "
+    "row_number() OVER (ORDER BY sale_id, received_at, source_file) AS row_number FROM property_sales"
+)
+
+CHUNKED_ROWS_SQL = (
+    "SELECT sale_id, received_at, source_file, row_number, (row_number - 1) // 100 AS chunk FROM ("
+    + ROW_NUMBERS_SQL + ")"
+)
+
+_PRICE_FIT = (
+    f"p AS (SELECT {_q.clean_number('sale_price')} AS x FROM property_sales), "
+    "st AS (SELECT avg(x) AS mu, min(x) AS m FROM p), "
+    "sh AS (SELECT mu, CASE WHEN m <= 0 THEN abs(m) + 0.01 ELSE 0 END AS shift FROM st), "
+    "fl AS (SELECT min(coalesce(x, mu) + shift) AS floor FROM p, sh)"
+)
+PRICE_RECIPE_ON_NEXT_SQL = (
+    f"WITH {_PRICE_FIT}, v AS (SELECT sale_id, received_at, coalesce({_q.clean_number('sale_price')}, mu) + shift AS v "
+    "FROM property_sales_next, sh) "
+    "SELECT sale_id, round(ln(CASE WHEN v <= 0 THEN floor ELSE v END), 3) AS sale_price FROM v, fl"
+)
+PRICE_RECIPE_ON_NEXT_WITH_ARRIVAL_SQL = (
+    f"WITH {_PRICE_FIT}, v AS (SELECT sale_id, received_at, coalesce({_q.clean_number('sale_price')}, mu) + shift AS v "
+    "FROM property_sales_next, sh) "
+    "SELECT sale_id, round(ln(CASE WHEN v <= 0 THEN floor ELSE v END), 3) AS sale_price, received_at FROM v, fl"
+)
+
+NEIGHBORHOOD_RECIPE_ON_NEXT_SQL = (
+    "WITH means AS (SELECT avg(year_built) AS my, avg(total_units) AS mt FROM property_sales), "
+    "labels AS (SELECT neighborhood, row_number() OVER (ORDER BY count(*) DESC, neighborhood) - 1 AS code "
+    "FROM property_sales WHERE neighborhood IS NOT NULL GROUP BY neighborhood), "
+    "n AS (SELECT count(*) AS k FROM labels) "
+    "SELECT s.sale_id, coalesce(CAST(s.year_built AS DOUBLE), my) AS year_built, "
+    "coalesce(CAST(s.total_units AS DOUBLE), mt) AS total_units, CAST(coalesce(l.code, k) AS DOUBLE) AS neighborhood_index "
+    "FROM property_sales_next s LEFT JOIN labels l ON s.neighborhood = l.neighborhood, means, n"
+)
+
+NEIGHBORHOOD_RECIPE_REPORT_SQL = (
+    "SELECT 'year_built' AS column_name, 'numerical' AS role, 'fill_mean' AS action, 'year_built' AS output_column, "
+    "avg(year_built) AS fitted_value FROM property_sales UNION ALL "
+    "SELECT 'total_units', 'numerical', 'fill_mean', 'total_units', avg(total_units) FROM property_sales UNION ALL "
+    "SELECT 'neighborhood', 'categorical', 'encode', 'neighborhood_index', CAST(count(DISTINCT neighborhood) AS DOUBLE) FROM property_sales"
+)
+
+
+def _dirty_numeric_row(c: str, kind: str) -> str:
+    present = f"NOT {_q.missing(c, kind)}"
+    if kind == "string":
+        clean = f"count(*) FILTER ({present} AND {_q.clean_number(c)} IS NOT NULL)"
+        flag = "false" if c == "sale_date" else f"(count(*) FILTER ({present}) > 0 AND {clean} > 0.95 * count(*) FILTER ({present}))"
+    else:
+        clean, flag = f"count(*) FILTER ({present})", "true"
+    return (f"SELECT '{c}' AS column_name, count(*) FILTER ({present}) AS nonmissing_count, {clean} AS clean_count, "
+            f"{flag} AS flagged FROM property_sales")
+
+
+DIRTY_NUMERIC_FLAGS_SQL = _q.union([_dirty_numeric_row(c, k) for c, k in _q.SALES_COLUMNS if k in ("bigint", "int", "decimal", "string")])
+
+
+def _skew_row(c: str) -> str:
+    return (f"SELECT '{c}' AS column_name, count(DISTINCT x) AS distinct_count, "
+            "CASE WHEN avg(power(x - mu, 2)) > 0 THEN avg(power(x - mu, 3)) / power(avg(power(x - mu, 2)), 1.5) END AS skewness "
+            f"FROM (SELECT CAST({c} AS DOUBLE) AS x FROM property_sales WHERE {c} IS NOT NULL) v, "
+            f"(SELECT avg(CAST({c} AS DOUBLE)) AS mu FROM property_sales) m")
+
+
+SKEWED_COLUMN_FLAGS_SQL = (
+    "SELECT column_name, distinct_count, skewness, coalesce(distinct_count > 50 AND abs(skewness) > 0.7, false) AS flagged FROM ("
+    + _q.union([_skew_row(c) for c in _NUMERIC_SALES]) + ")"
+)
+
+URL_COLUMN_FLAGS_SQL = "SELECT column_name, n AS nonmissing_count, u AS url_count, CASE WHEN n > 0 THEN u / n END AS url_share, " \
+    "coalesce(n > 0 AND u >= 0.5 * n, false) AS flagged FROM (" + _q.union([
+        f"SELECT '{c}' AS column_name, count(*) FILTER (NOT {_q.missing(c, 'string')}) AS n, "
+        f"count(*) FILTER (NOT {_q.missing(c, 'string')} AND regexp_matches({c}, '{_q.URL}')) AS u FROM property_sales"
+        for c in _STRING_SALES]) + ")"
+
+MISSING_PROFILE_SALES_SQL = "SELECT column_name, missing_count, row_count, 100.0 * missing_count / row_count AS missing_pct, " \
+    "(row_count > 0 AND 100 * missing_count >= 30 * row_count) AS flagged FROM (" + _q.union([
+        f"SELECT '{c}' AS column_name, count(*) FILTER ({_q.missing(c, k)}) AS missing_count, count(*) AS row_count FROM property_sales"
+        for c, k in _q.SALES_COLUMNS]) + ")"
+
+WITHOUT_EASEMENT_AND_RECORD_TYPE_SQL = "SELECT * EXCLUDE (easement, record_type) FROM property_sales"
+LISTED_COLUMNS_SQL = "SELECT sale_id, sale_date, sale_price, neighborhood, borough FROM property_sales"
+ALL_SALES_SQL = "SELECT * FROM property_sales"
+SALES_WITHOUT_NESTED_SQL = "SELECT * EXCLUDE (tags, coords) FROM property_sales"
+# At the test scale only easement (always NULL) is at least 80% missing.
+WITHOUT_SPARSE_COLUMNS_SQL = "SELECT * EXCLUDE (easement) FROM property_sales"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkscrub.jobs import sqltext as _q
 from sparkscrub.jobs.tables import read, table_path
 from sparkscrub.operators import normalize_datetimes, normalize_text_columns, squeeze_repeat_columns
 from sparkscrub.operators.spelling import correct_spelling
@@ -40,3 +41,13 @@ def read_table_uri(spark: SparkSession, folder: str) -> DataFrame:
 def normalize_datetimes_texts(spark: SparkSession, folder: str) -> DataFrame:
     df = read(spark, folder, "date_texts").select("text_id", "dates")
     return normalize_datetimes(df, ["dates"])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+NORMALIZED_ANSWERS_SQL = (
+    f"SELECT entry_id, {_q.normalized_text('col1')} AS col1, {_q.normalized_text('col2')} AS col2 FROM survey_text"
+)
+SQUEEZED_ANSWERS_SQL = f"SELECT entry_id, {_q.squeeze('col2')} AS col2 FROM survey_text"
+ALL_SURVEY_SQL = "SELECT * FROM survey_text"

@@ -187,11 +187,15 @@ def detect_datetime_columns(df: DataFrame, columns: Sequence[str] | None = None,
 
     def fields(c: Column, dt: T.DataType) -> dict[str, Column]:
         if is_temporal(dt):
-            return {"present": c.isNotNull(), "is_date": c.isNotNull()}
-        present = ~is_missing(c, dt, tokens)
-        return {"present": present, "is_date": present & c.rlike(DATE_PATTERN) & parse_datetime(c).isNotNull()}
+            return {"present": c.isNotNull(), "temporal": F.lit(True), "t": F.lit(None).cast("string")}
+        return {"present": ~is_missing(c, dt, tokens), "temporal": F.lit(False), "t": c}
 
-    out = by_column(df, cols, fields, {"nonmissing_count": F.count_if("present"), "date_count": F.count_if("is_date")})
+    t = F.col("t")
+    looks = F.col("present") & t.rlike(DATE_PATTERN) & parse_datetime(t).isNotNull()
+    out = by_column(df, cols, fields, {
+        "nonmissing_count": F.count_if("present"),
+        "date_count": F.count_if(F.col("present") & (F.col("temporal") | looks)),
+    })
     if out is None:
         return df.sparkSession.createDataFrame([], "column_name string, nonmissing_count bigint, date_count bigint, flagged boolean")
     return out.select("column_name", "nonmissing_count", "date_count",
@@ -222,13 +226,15 @@ def detect_numeric_strings(df: DataFrame, columns: Sequence[str] | None = None,
     cols = _select_columns(df, columns, is_string)
 
     def fields(c: Column, dt: T.DataType) -> dict[str, Column]:
-        present = ~is_missing(c, dt, tokens)
-        return {"num": F.when(present, parse_number(c)), "bad": F.when(present & parse_number(c).isNull(), c)}
+        return {"t": F.when(~is_missing(c, dt, tokens), c)}
 
+    t = F.col("t")
+    num = parse_number(t)
+    bad = F.when(t.isNotNull() & num.isNull(), t)
     out = by_column(df, cols, fields, {
-        "parsed_count": F.count("num"), "failed_count": F.count("bad"),
-        "distinct_parsed": F.count_distinct(F.when(F.col("num") == 0, F.lit(0.0)).otherwise(F.col("num"))),
-        "distinct_failed": F.count_distinct("bad"),
+        "parsed_count": F.count(num), "failed_count": F.count(bad),
+        "distinct_parsed": F.count_distinct(F.when(num == 0, F.lit(0.0)).otherwise(num)),
+        "distinct_failed": F.count_distinct(bad),
     })
     schema = ("column_name string, parsed_count bigint, failed_count bigint, distinct_parsed bigint, "
               "distinct_failed bigint, flagged boolean")
@@ -253,11 +259,11 @@ def detect_dirty_numeric(df: DataFrame, columns: Sequence[str] | None = None, ex
     cols = _select_columns(df, columns, lambda dt: is_numeric(dt) or is_string(dt))
 
     def fields(c: Column, dt: T.DataType) -> dict[str, Column]:
-        present = ~is_missing(c, dt, tokens)
-        clean = present if is_numeric(dt) else present & clean_number(c).isNotNull()
-        return {"present": present, "clean": clean}
+        text = F.lit(None).cast("string") if is_numeric(dt) else c
+        return {"present": ~is_missing(c, dt, tokens), "typed": F.lit(is_numeric(dt)), "t": text}
 
-    out = by_column(df, cols, fields, {"nonmissing_count": F.count_if("present"), "clean_count": F.count_if("clean")})
+    clean = F.col("present") & (F.col("typed") | clean_number(F.col("t")).isNotNull())
+    out = by_column(df, cols, fields, {"nonmissing_count": F.count_if("present"), "clean_count": F.count_if(clean)})
     if out is None:
         return df.sparkSession.createDataFrame([], "column_name string, nonmissing_count bigint, clean_count bigint, flagged boolean")
     numeric_names = [n for n, dt in cols if is_numeric(dt)]
