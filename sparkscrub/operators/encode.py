@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkscrub.functions import qcol
-from sparkscrub.operators.impute import ranked_labels
+from sparkscrub.operators.impute import ranked_from_counts, ranked_labels
 
 
 def index_with_labels(df: DataFrame, labels: dict[str, list[str]], suffix: str = "_index", drop_source: bool = True) -> DataFrame:
@@ -37,11 +37,53 @@ def index_with_labels(df: DataFrame, labels: dict[str, list[str]], suffix: str =
     return done.select(*final)
 
 
-def encode_categories(df: DataFrame, columns: Sequence[str], max_labels: int | None = None) -> DataFrame:
+def rank_labels_distributed(counts: DataFrame) -> DataFrame:
+    """(column_name, label, code) ranking labels by count descending, then label, per column,
+    without bringing labels to the driver or one column's labels into one task.
+
+    Labels are numbered by one global, range-partitioned order on (column, -count, label);
+    each column's codes start at its first number.
+    """
+    from sparkscrub.operators.rows import number_rows
+
+    keyed = counts.select("column_name", "label", (-F.col("count")).alias("neg"))
+    numbered = number_rows(keyed, ["column_name", "neg", "label"], name="rn")
+    # One row per column: small by construction, so it is broadcast.
+    starts = numbered.groupBy("column_name").agg(F.min("rn").alias("first"))
+    return numbered.join(F.broadcast(starts), "column_name").select(
+        "column_name", "label", (F.col("rn") - F.col("first")).cast("double").alias("code"))
+
+
+def encode_categories(df: DataFrame, columns: Sequence[str], max_labels: int | None = None,
+                      driver_limit: int = 100_000) -> DataFrame:
     """Replace each column with ``<c>_index`` (double): labels ranked by row count
-    descending, ties by label ascending; NULL gets the number of labels.
+    descending, ties by label ascending; NULL (and, with ``max_labels``, rarer labels)
+    get the number of labels kept.
 
     Labels are exact text: case, spaces and tokens such as 'N/A' are ordinary labels.
+    Columns with at most ``driver_limit`` labels are encoded from a label list held in
+    the plan; larger columns are ranked and joined back without leaving the cluster.
     """
-    labels = ranked_labels(df, columns, max_labels, tokens=None)
-    return index_with_labels(df, labels)
+    from sparkscrub.operators.impute import label_counts
+
+    cols = list(columns)
+    if not cols:
+        return df
+    counts = label_counts(df, cols, tokens=None)
+    sizes = {r["column_name"]: r["n"] for r in counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    kept = {c: min(sizes.get(c, 0), max_labels) if max_labels is not None else sizes.get(c, 0) for c in cols}
+    small = [c for c in cols if kept[c] <= driver_limit]
+    large = [c for c in cols if c not in small]
+    out = index_with_labels(df, ranked_from_counts(counts, small, max_labels), drop_source=False) if small else df
+    if large:
+        codes = rank_labels_distributed(counts.where(F.col("column_name").isin(*large)))
+        if max_labels is not None:
+            codes = codes.where(F.col("code") < max_labels)
+        for c in large:
+            part = codes.where(F.col("column_name") == c).select(F.col("label").alias(f"__l_{c}"), F.col("code").alias(f"__k_{c}"))
+            out = out.join(part, qcol(c).cast("string") == F.col(f"__l_{c}"), "left")
+            out = out.withColumn(f"{c}_index", F.coalesce(F.col(f"__k_{c}"), F.lit(float(kept[c])))).drop(f"__l_{c}", f"__k_{c}")
+    final = []
+    for c in df.columns:
+        final.append(F.col(f"`{c}_index`") if c in cols else qcol(c))
+    return out.select(*final)

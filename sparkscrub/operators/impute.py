@@ -54,7 +54,12 @@ def ranked_labels(df: DataFrame, columns: Sequence[str], max_labels: int | None
     """
     if not columns:
         return {}
-    counts = label_counts(df, columns, tokens)
+    return ranked_from_counts(label_counts(df, columns, tokens), columns, max_labels)
+
+
+def ranked_from_counts(counts: DataFrame, columns: Sequence[str], max_labels: int | None = None) -> dict[str, list[str]]:
+    """Label lists from (column_name, label, count) rows, most frequent first."""
+    counts = counts.where(F.col("column_name").isin(*columns))
     if max_labels is not None:
         from pyspark.sql import Window
 
