@@ -20,5 +20,11 @@ def parse_number(c: Column) -> Column:
 
 
 def clean_number(c: Column) -> Column:
-    """Strip symbols, keep signs, then parse: '$1,250.50' gives 1250.5, '-5' gives -5.0."""
-    return parse_number(F.regexp_replace(c.cast("string"), _STRIP_PATTERN, ""))
+    """Strip symbols, keep signs, then parse: '$1,250.50' gives 1250.5, '-5' gives -5.0.
+
+    Letters survive the strip and a number holds no letter but an exponent's 'e', so
+    text with any other letter is rejected before the rewrite; long prose costs one
+    short scan instead of a full rewrite.
+    """
+    text = c.cast("string")
+    return F.when(~text.rlike("[a-df-zA-DF-Z]"), parse_number(F.regexp_replace(text, _STRIP_PATTERN, "")))

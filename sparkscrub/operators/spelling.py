@@ -7,7 +7,7 @@ distance, if that is at most two; ties go to the more frequent word, then the sm
 
 How it runs:
 
-1. Distinct texts are tokenised; distinct unknown tokens are found with an anti-join.
+1. The texts are tokenised and the distinct unknown tokens found with an anti-join.
 2. Candidates come from the symmetric-delete rule: two strings within edit distance
    ``k`` share a variant made by deleting at most ``k`` characters from each. Both
    sides are exploded into such variants and equi-joined, and every candidate pair
@@ -85,9 +85,11 @@ def corrections(tokens: DataFrame, dictionary: DataFrame, max_distance: int = MA
 
 def correct_texts(texts: DataFrame, dictionary: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """(text, corrected) for the distinct non-NULL texts in the ``text`` column."""
+    # Unknown tokens come straight from the rows: only distinct tokens are shuffled.
+    tokens = texts.select(F.explode(F.split(prepare_text(F.col("text")), " ", -1)).alias("token"))
+    fix = corrections(tokens, dictionary, max_distance)
     distinct = texts.select("text").where(F.col("text").isNotNull()).distinct()
     toks = distinct.select("text", F.posexplode(F.split(prepare_text(F.col("text")), " ", -1)).alias("pos", "token"))
-    fix = corrections(toks.select("token"), dictionary, max_distance)
     fixed = (toks.join(fix, "token", "left")
              .select("text", "pos", F.coalesce(F.col("word"), F.col("token")).alias("token")))
     return (fixed.groupBy("text")

@@ -67,3 +67,13 @@ def test_job_matches_sql_small(spark, duck_small, name):
 def test_job_matches_sql_mid(spark, duck_mid, name):
     job, sql = MID_SCALE_ONLY[name]
     assert_same_rows(job(spark, data_dir("sf0.01")), duck_mid.execute(sql))
+
+
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_plan_stays_in_the_jvm(spark, name):
+    job, _ = CASES[name]
+    plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert not any(node in plan for node in PYTHON_NODES)
