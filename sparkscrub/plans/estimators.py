@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from sparkscrub.functions import DEFAULT_MISSING_TOKENS
 from sparkscrub.functions.columns import is_floating, is_numeric, is_string, is_temporal
 from sparkscrub.operators.columns import flagged_names
-from sparkscrub.operators.impute import column_means, column_modes, ranked_labels
+from sparkscrub.operators.impute import column_means, column_modes, label_counts, ranked_from_counts
 from sparkscrub.operators.profile import (
     constant_flags, detect_datetime_columns, detect_dirty_numeric, detect_skewed_columns, detect_url_columns, profile_missing,
 )
@@ -135,12 +135,22 @@ class ModeImputer(ConfigEstimator):
 class CategoryEncoder(ConfigEstimator):
     """Frequency-ranked codes per category column; NULL and unseen labels get the label count."""
 
-    defaults = {"columns": None, "max_labels": None, "keep_source": False}
+    defaults = {"columns": None, "max_labels": None, "keep_source": False, "label_limit": 100_000}
 
     def _fit(self, df: DataFrame) -> EncodeModel:
+        """The label lists become part of the recipe, so their size is checked first: with
+        no ``max_labels``, a column with more than ``label_limit`` labels is an error."""
+        from pyspark.sql import functions as F
+
         cfg = self.getConfig()
         cols = _chosen(df, cfg, lambda dt: not (is_numeric(dt) or is_temporal(dt)))
-        return EncodeModel({"labels": ranked_labels(df, cols, cfg["max_labels"], tokens=None), "keep_source": cfg["keep_source"]})
+        counts = label_counts(df, cols, tokens=None)
+        if cfg["max_labels"] is None and cols:
+            sizes = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()
+            large = {r["column_name"]: r["n"] for r in sizes if r["n"] > cfg["label_limit"]}
+            if large:
+                raise ValueError(f"too many labels to keep in a recipe: {large}; set max_labels")
+        return EncodeModel({"labels": ranked_from_counts(counts, cols, cfg["max_labels"]), "keep_source": cfg["keep_source"]})
 
 
 class ShiftLog(ConfigEstimator):

@@ -94,3 +94,13 @@ def test_mean_imputer_leaves_observed_cells(spark):
     df = spark.createDataFrame([(1, 3.0), (2, None), (3, float("nan")), (4, 5.0)], "id int, x double")
     out = MeanImputer(columns=["x"]).fit(df).transform(df).orderBy("id").collect()
     assert [r.x for r in out] == [3.0, 4.0, 4.0, 5.0]
+
+
+def test_encoder_refuses_unbounded_label_lists(spark):
+    import pytest
+
+    df = spark.range(50).select(F.col("id").cast("string").alias("k"))
+    with pytest.raises(ValueError):
+        CategoryEncoder(columns=["k"], label_limit=10).fit(df)
+    model = CategoryEncoder(columns=["k"], label_limit=10, max_labels=5).fit(df)
+    assert model.transform(df).where("k_index = 5").count() == 45
