@@ -43,5 +43,6 @@ def clean_url(c: Column, base_url: str | None = None, stop_words: Sequence[str]
     rest = F.replace(F.replace(F.replace(s, F.lit("https://"), F.lit("")), F.lit("http://"), F.lit("")), host, F.lit(""))
     tokens = F.regexp_extract_all(rest, F.lit(_TOKEN_PATTERN), F.lit(0))
     words = list(english_stop_words() if stop_words is None else stop_words)
-    kept = F.array_except(tokens, F.array(*[F.lit(w) for w in words]).cast("array<string>")) if words else F.array_distinct(tokens)
+    # A long IN list becomes a hash set built once per task, not once per row.
+    kept = F.filter(F.array_distinct(tokens), lambda t: ~t.isin(*words)) if words else F.array_distinct(tokens)
     return F.when(s.isNotNull(), F.concat_ws("/", host, kept))

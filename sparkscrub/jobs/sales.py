@@ -149,7 +149,9 @@ def auto_fill_missing_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens to NULL everywhere; numeric-looking columns to double and mean-filled."""
     df = sales(spark, folder)
     dates = _date_columns(df)
-    model = chain_steps(df, [MissingTokens(), NumberCaster(exclude=dates), MeanImputer()])
+    features = [c for c in df.columns if c != KEY]
+    model = chain_steps(df, [MissingTokens(columns=features), NumberCaster(columns=features, exclude=dates),
+                             MeanImputer(columns=features)])
     return model.transform(df)
 
 
@@ -257,6 +259,11 @@ def prepare_sales_full(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def profile_columns_next(spark: SparkSession, folder: str) -> DataFrame:
+    """Every verdict of every column of the later batch, to compare with property_sales."""
+    return profile_columns(read(spark, folder, "property_sales_next"))
+
+
 def recipe_report_sales(spark: SparkSession, folder: str) -> DataFrame:
     return recipe_report(spark, full_recipe(sales(spark, folder)))
 
@@ -279,7 +286,9 @@ def stepwise_clean_sales(spark: SparkSession, folder: str) -> DataFrame:
         df = step.fit(df).transform(df)
         if name == "dates":
             write_csv(_flat(df), fresh_folder(spark, "after-dates"))
-    df = chain_steps(df, [MissingTokens(), NumberCaster(), MeanImputer()]).transform(df)
+    features = [c for c in df.columns if c != KEY and not c.startswith("sale_date_")]
+    df = chain_steps(df, [MissingTokens(columns=features), NumberCaster(columns=features),
+                          MeanImputer(columns=features)]).transform(df)
     write_csv(_flat(df), fresh_folder(spark, "after-fill"))
     numbers = [f.name for f in df.schema.fields if is_numeric(f.dataType) and f.name != KEY and not f.name.startswith("sale_date_")]
     df = SkewReducer(columns=numbers).fit(df).transform(df)

@@ -11,10 +11,10 @@ from sparkscrub.jobs.tables import read, table_path
 from sparkscrub.operators import (
     approx_top_labels, cast_numeric_strings, detect_datetime_columns, detect_numeric_strings, drop_constant_columns,
     drop_sparse_columns, encode_categories, head_sample, id_variant_groups, impute_categories, normalize_ids,
-    normalize_missing, profile_constant, reduce_skew, sample_skew_profile, split_timestamps,
+    normalize_missing, profile_columns, profile_constant, reduce_skew, sample_skew_profile, split_timestamps,
 )
 from sparkscrub.operators.spelling import correct_spelling, learn_dictionary
-from sparkscrub.plans import AutoPrepare, CategoryEncoder, DateSplitter, MissingTokens, ModeImputer, chain_steps
+from sparkscrub.plans import AutoPrepare, CategoryEncoder, DateSplitter, MissingTokens, ModeImputer, chain_steps, recipe_report
 from sparkscrub.session import fresh_folder
 from sparkscrub.sources import read_table, write_csv, write_parquet
 from sparkscrub.sources.io import read_written_csv
@@ -141,6 +141,16 @@ def prepare_stops_full(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def profile_columns_stops(spark: SparkSession, folder: str) -> DataFrame:
+    """Every verdict of every traffic_stops column in two scans."""
+    return profile_columns(stops(spark, folder))
+
+
+def recipe_report_stops(spark: SparkSession, folder: str) -> DataFrame:
+    """Role, action and outputs of each traffic_stops column in the full recipe."""
+    return recipe_report(spark, AutoPrepare(keep=[KEY]).fit(stops(spark, folder)))
+
+
 def officer_keys(df: DataFrame) -> DataFrame:
     return df.select(KEY, normalize_id(qcol("officer_ref")).alias("officer_key"))
 
