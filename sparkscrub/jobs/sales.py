@@ -22,7 +22,7 @@ from sparkscrub.operators.profile import detect_datetime_columns
 from sparkscrub.operators.spelling import correct_spelling
 from sparkscrub.plans import (
     AutoPrepare, CategoryEncoder, ConstantColumnDropper, DateSplitter, MeanImputer, MissingTokens, NumberCaster, ShiftLog,
-    SkewReducer, SparseColumnDropper, UrlCleaner, chain_steps, load_recipe, recipe_report, save_recipe,
+    SkewReducer, SparseColumnDropper, UrlCleaner, auto_fill_missing, chain_steps, load_recipe, recipe_report, save_recipe,
 )
 from sparkscrub.plans.stages import NumberCastModel
 from sparkscrub.session import fresh_folder
@@ -147,12 +147,7 @@ def _date_columns(df: DataFrame) -> list[str]:
 
 def auto_fill_missing_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens to NULL everywhere; numeric-looking columns to double and mean-filled."""
-    df = sales(spark, folder)
-    dates = _date_columns(df)
-    features = [c for c in df.columns if c != KEY]
-    model = chain_steps(df, [MissingTokens(columns=features), NumberCaster(columns=features, exclude=dates),
-                             MeanImputer(columns=features)])
-    return model.transform(df)
+    return auto_fill_missing(sales(spark, folder), keep=[KEY])
 
 
 def auto_reduce_skew_sales(spark: SparkSession, folder: str) -> DataFrame:

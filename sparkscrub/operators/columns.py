@@ -66,8 +66,16 @@ def _replace(df: DataFrame, new: dict[str, object]) -> DataFrame:
     return df.select(*[new[c].alias(c) if c in new else qcol(c) for c in df.columns])
 
 
-def cast_numeric_strings(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Cast text holding plain numbers to double, as it stands; anything else becomes NULL."""
+def cast_numeric_strings(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Cast text holding plain numbers to double, as it stands; anything else becomes NULL.
+
+    Without ``columns``, the text columns that hold numbers by the three-way rule over
+    the whole table are found first (one aggregate) and cast.
+    """
+    if columns is None:
+        from sparkscrub.operators.profile import detect_numeric_strings
+
+        columns = flagged_names(detect_numeric_strings(df))
     _require(df, columns)
     return _replace(df, {c: parse_number(qcol(c)) for c in columns})
 

@@ -5,7 +5,10 @@ from sparkscrub.plans.estimators import (
     CategoryEncoder, ConstantColumnDropper, DateSplitter, MeanImputer, MissingTokens, ModeImputer, NumberCaster,
     ShiftLog, SkewReducer, SparseColumnDropper, UrlCleaner,
 )
-from sparkscrub.plans.recipes import chain_steps, load_recipe, recipe_report, save_recipe
+from sparkscrub.plans.recipes import (
+    apply_recipe, auto_clean_urls, auto_correct_spelling, auto_fill_missing, auto_prepare, auto_reduce_skew,
+    auto_split_dates, chain_steps, load_recipe, recipe_report, save_recipe,
+)
 from sparkscrub.plans.stages import (
     DropModel, EncodeModel, MeanFillModel, ModeFillModel, NullTokensModel, NumberCastModel, SelectModel, SkewModel,
     SplitDatesModel, UrlKeyModel,

@@ -43,3 +43,60 @@ def recipe_report(spark: SparkSession, model: PipelineModel) -> DataFrame:
         if isinstance(stage, StateModel):
             rows += [(c, role, action, out, None if v is None else float(v)) for c, role, action, out, v in stage.report_rows()]
     return spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
+def apply_recipe(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Apply a fitted recipe to another table with its frozen statistics; starts no job."""
+    return model.transform(df)
+
+
+def auto_prepare(df: DataFrame, **settings) -> PipelineModel:
+    """Fit the full preparation recipe (see ``AutoPrepare`` for the settings)."""
+    from sparkscrub.plans.auto import AutoPrepare
+
+    return AutoPrepare(**settings).fit(df)
+
+
+def auto_clean_urls(df: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """Find text columns holding web addresses and reduce each value to a grouping key."""
+    from sparkscrub.plans.estimators import UrlCleaner
+
+    return UrlCleaner(min_share=min_share).fit(df).transform(df)
+
+
+def auto_split_dates(df: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """Find date columns and replace each with seven integer parts."""
+    from sparkscrub.plans.estimators import DateSplitter
+
+    return DateSplitter(min_share=min_share).fit(df).transform(df)
+
+
+def auto_fill_missing(df: DataFrame, keep: Sequence[str] = (), exclude: Sequence[str] | None = None) -> DataFrame:
+    """Missing tokens to NULL everywhere; numeric-looking columns to double and mean-filled.
+
+    ``keep`` columns (keys) are left alone; date columns, found automatically unless
+    ``exclude`` names them, are never read as numbers.
+    """
+    from sparkscrub.operators.columns import flagged_names
+    from sparkscrub.operators.profile import detect_datetime_columns
+    from sparkscrub.plans.estimators import MeanImputer, MissingTokens, NumberCaster
+
+    features = [c for c in df.columns if c not in set(keep)]
+    dates = flagged_names(detect_datetime_columns(df, features)) if exclude is None else list(exclude)
+    model = chain_steps(df, [MissingTokens(columns=features), NumberCaster(columns=features, exclude=dates),
+                             MeanImputer(columns=features)])
+    return model.transform(df)
+
+
+def auto_reduce_skew(df: DataFrame, columns: Sequence[str] | None = None, threshold: float = 0.7) -> DataFrame:
+    """Find skewed numeric columns and de-skew them: log for right skew, Box-Cox for left."""
+    from sparkscrub.plans.estimators import SkewReducer
+
+    return SkewReducer(columns=None if columns is None else list(columns), threshold=threshold).fit(df).transform(df)
+
+
+def auto_correct_spelling(df: DataFrame, columns: Sequence[str], dictionary: DataFrame) -> DataFrame:
+    """Correct the named text columns against one dictionary table shared by all of them."""
+    from sparkscrub.operators.spelling import correct_spelling
+
+    return correct_spelling(df, columns, dictionary)

@@ -104,3 +104,21 @@ def test_encoder_refuses_unbounded_label_lists(spark):
         CategoryEncoder(columns=["k"], label_limit=10).fit(df)
     model = CategoryEncoder(columns=["k"], label_limit=10, max_labels=5).fit(df)
     assert model.transform(df).where("k_index = 5").count() == 45
+
+
+def test_named_auto_treatments(spark):
+    from sparkscrub.operators import cast_numeric_strings
+    from sparkscrub.plans import auto_clean_urls, auto_fill_missing, auto_split_dates
+
+    # Made-up rows: a key, a link column, a date column, prices as text and numbers as text.
+    df = spark.createDataFrame(
+        [(1, "https://Shop.example.com/the/red", "03/04/2019", "$1,000", "7"),
+         (2, "http://shop.example.com/blue", "2019-05-06", "N/A", "8"),
+         (3, None, "bad", "$3,000", "n/a")],
+        "id bigint, link string, day string, price string, qty string")
+    filled = auto_fill_missing(df, keep=["id"])
+    assert filled.schema["id"].dataType.typeName() == "long"
+    assert [r.price for r in filled.orderBy("id").collect()] == [1000.0, 2000.0, 3000.0]
+    assert [r.link for r in auto_clean_urls(df).orderBy("id").collect()] == ["shop.example.com/red", "shop.example.com/blue", None]
+    assert "day_year" in auto_split_dates(df).columns
+    assert [r.qty for r in cast_numeric_strings(df.select("id", "qty")).orderBy("id").collect()] == [7.0, 8.0, None]
