@@ -122,3 +122,22 @@ def test_named_auto_treatments(spark):
     assert [r.link for r in auto_clean_urls(df).orderBy("id").collect()] == ["shop.example.com/red", "shop.example.com/blue", None]
     assert "day_year" in auto_split_dates(df).columns
     assert [r.qty for r in cast_numeric_strings(df.select("id", "qty")).orderBy("id").collect()] == [7.0, 8.0, None]
+
+
+def test_auto_prepare_awkward_inputs(spark):
+    import decimal
+
+    empty = spark.createDataFrame([], "id bigint, s string, x double")
+    assert AutoPrepare(keep=["id"]).fit(empty).transform(empty).columns == ["id", "x", "s_index"]
+    odd = spark.createDataFrame(
+        [(1, decimal.Decimal("1.50"), True, ["x"], "2019-01-02", None),
+         (2, decimal.Decimal("2.25"), False, None, "bad", None),
+         (3, None, None, [], "03/04/2019", None)],
+        "id bigint, `SALE PRICE` decimal(10,2), flag boolean, tags array<string>, `a.b` string, allnull string")
+    model = AutoPrepare(keep=["id"]).fit(odd)
+    out = model.transform(odd).orderBy("id").collect()
+    assert [r["SALE PRICE"] for r in out] == [1.5, 2.25, 1.875]
+    assert [r["a.b_year"] for r in out] == [2019, None, 2019]
+    roles = {r.column_name: r.role for r in recipe_report(spark, model).collect()}
+    assert roles == {"id": "key", "SALE PRICE": "numerical", "flag": "categorical", "tags": "other",
+                     "a.b": "datetime", "allnull": "sparse"}
