@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkscrub.functions import clean_number, qcol
+from sparkscrub.functions import DEFAULT_MISSING_TOKENS, clean_number, qcol
 from sparkscrub.functions.columns import is_numeric, is_string
 from sparkscrub.jobs import sqltext as _q
 from sparkscrub.jobs.tables import read
@@ -237,8 +237,13 @@ def approx_distinct_profile_sales(spark: SparkSession, folder: str) -> DataFrame
     return approx_distinct_profile(sales(spark, folder))
 
 
+# In these sales records a bare dash, with or without a currency sign, means "no
+# consideration": it is read as a missing value, so prices become a numeric feature.
+SALES_MISSING_TOKENS = [*DEFAULT_MISSING_TOKENS, "-", "$ -", "$-"]
+
+
 def full_recipe(df: DataFrame):
-    return AutoPrepare(keep=[KEY]).fit(df)
+    return AutoPrepare(keep=[KEY], tokens=SALES_MISSING_TOKENS).fit(df)
 
 
 def auto_prepare_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,12 +61,18 @@ def learn_dictionary(df: DataFrame, column: str, min_share: float = 0.02) -> Dat
     return counts.where(F.col("freq") >= F.lit(float(min_share)) * F.lit(total))
 
 
-def corrections(tokens: DataFrame, dictionary: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def longest_word(dictionary: DataFrame) -> int | None:
+    return dictionary.agg(F.max(F.length("word"))).collect()[0][0]
+
+
+def corrections(tokens: DataFrame, dictionary: DataFrame, max_distance: int = MAX_DISTANCE,
+                longest: int | None = None) -> DataFrame:
     """(token, word) for every distinct unknown token that has a dictionary word within
     ``max_distance`` edits. ``tokens`` has a ``token`` column; ``dictionary`` has
-    ``word`` and ``freq``."""
+    ``word`` and ``freq``; ``longest`` (the longest word's length) is measured if not given."""
     words = dictionary.select(F.col("word").cast("string").alias("word"), F.col("freq").cast("bigint").alias("freq"))
-    longest = words.agg(F.max(F.length("word"))).collect()[0][0]
+    if longest is None:
+        longest = longest_word(words)
     if longest is None:
         return tokens.sparkSession.createDataFrame([], "token string, word string")
     unknown = (tokens.select("token").where(F.col("token").rlike(_CANDIDATE))
@@ -83,11 +89,12 @@ def corrections(tokens: DataFrame, dictionary: DataFrame, max_distance: int = MA
     return best.select("token", F.col("b.word").alias("word"))
 
 
-def correct_texts(texts: DataFrame, dictionary: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def correct_texts(texts: DataFrame, dictionary: DataFrame, max_distance: int = MAX_DISTANCE,
+                  longest: int | None = None) -> DataFrame:
     """(text, corrected) for the distinct non-NULL texts in the ``text`` column."""
     # Unknown tokens come straight from the rows: only distinct tokens are shuffled.
     tokens = texts.select(F.explode(F.split(prepare_text(F.col("text")), " ", -1)).alias("token"))
-    fix = corrections(tokens, dictionary, max_distance)
+    fix = corrections(tokens, dictionary, max_distance, longest)
     distinct = texts.select("text").where(F.col("text").isNotNull()).distinct()
     toks = distinct.select("text", F.posexplode(F.split(prepare_text(F.col("text")), " ", -1)).alias("pos", "token"))
     fixed = (toks.join(fix, "token", "left")
@@ -98,13 +105,13 @@ def correct_texts(texts: DataFrame, dictionary: DataFrame, max_distance: int = M
 
 
 def correct_spelling(df: DataFrame, columns: Sequence[str], dictionary: DataFrame,
-                     max_distance: int = MAX_DISTANCE) -> DataFrame:
+                     max_distance: int = MAX_DISTANCE, longest: int | None = None) -> DataFrame:
     """Correct each column in place against ``dictionary`` (word, freq). NULL stays NULL."""
     cols = list(columns)
     if not cols:
         return df
     stacked = df.select(F.explode(F.array(*[qcol(c).cast("string") for c in cols])).alias("text"))
-    fixed = correct_texts(stacked, dictionary, max_distance)
+    fixed = correct_texts(stacked, dictionary, max_distance, longest)
     out = df
     for i, c in enumerate(cols):
         f = fixed.select(F.col("text").alias(f"__t{i}"), F.col("corrected").alias(f"__c{i}"))

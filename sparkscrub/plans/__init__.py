@@ -3,7 +3,7 @@
 from sparkscrub.plans.auto import AutoPrepare
 from sparkscrub.plans.estimators import (
     CategoryEncoder, ConstantColumnDropper, DateSplitter, MeanImputer, MissingTokens, ModeImputer, NumberCaster,
-    ShiftLog, SkewReducer, SparseColumnDropper, UrlCleaner,
+    ShiftLog, SkewReducer, SparseColumnDropper, SpellingCorrector, UrlCleaner,
 )
 from sparkscrub.plans.recipes import (
     apply_recipe, auto_clean_urls, auto_correct_spelling, auto_fill_missing, auto_prepare, auto_reduce_skew,
@@ -11,5 +11,5 @@ from sparkscrub.plans.recipes import (
 )
 from sparkscrub.plans.stages import (
     DropModel, EncodeModel, MeanFillModel, ModeFillModel, NullTokensModel, NumberCastModel, SelectModel, SkewModel,
-    SplitDatesModel, UrlKeyModel,
+    SpellingModel, SplitDatesModel, UrlKeyModel,
 )

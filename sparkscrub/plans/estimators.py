@@ -168,3 +168,38 @@ class ShiftLog(ConfigEstimator):
             steps[c] = {"method": "log", "shift": shift, "floor": None if mins[c] is None else mins[c] + shift,
                         "lambda": None, "skewness": None}
         return SkewModel({"steps": steps})
+
+
+class SpellingCorrector(ConfigEstimator):
+    """Correct the named text columns against a dictionary of (word, freq).
+
+    ``fit`` takes the dictionary given to the constructor, or learns one from the columns
+    (words making up at least ``min_share`` of their tokens), writes it as Parquet to
+    ``location`` (by default a new folder beside the session's checkpoints) and returns
+    a stage that reads it from there.
+    """
+
+    defaults = {"columns": [], "min_share": 0.02, "max_distance": 2, "location": None}
+
+    def __init__(self, dictionary: DataFrame | None = None, **config):
+        super().__init__(**config)
+        self._dictionary = dictionary
+
+    def _fit(self, df: DataFrame) -> "SpellingModel":
+        from pyspark.sql import functions as F
+
+        from sparkscrub.operators.spelling import learn_dictionary, longest_word
+        from sparkscrub.plans.stages import SpellingModel
+        from sparkscrub.session import fresh_folder
+
+        cfg = self.getConfig()
+        if self._dictionary is not None:
+            words = self._dictionary.select(F.col("word").cast("string"), F.col("freq").cast("bigint"))
+        else:
+            stacked = df.select(F.explode(F.array(*[F.col(f"`{c}`").cast("string") for c in cfg["columns"]])).alias("text"))
+            words = learn_dictionary(stacked, "text", cfg["min_share"])
+        location = cfg["location"] or fresh_folder(df.sparkSession, "dictionary")
+        words.write.mode("errorifexists").parquet(location)
+        stored = df.sparkSession.read.parquet(location)
+        return SpellingModel({"columns": list(cfg["columns"]), "dictionary": location,
+                              "longest": longest_word(stored), "max_distance": cfg["max_distance"]})

@@ -208,3 +208,19 @@ class SelectModel(StateModel):
 
     def ledger(self) -> list[dict]:
         return self.getState().get("ledger", [])
+
+
+class SpellingModel(StateModel):
+    """Corrects text columns against a dictionary table stored as Parquet when the recipe was
+    fitted; the stage keeps its location and longest word, so applying it starts no job."""
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        from sparkscrub.operators.spelling import correct_spelling
+
+        s = self.getState()
+        dictionary = df.sparkSession.read.schema("word string, freq bigint").parquet(s["dictionary"])
+        cols = [c for c in s.get("columns", []) if c in df.columns]
+        return correct_spelling(df, cols, dictionary, s.get("max_distance", 2), s.get("longest"))
+
+    def report_rows(self):
+        return [(c, "text", "correct_spelling", c, None) for c in self.getState().get("columns", [])]

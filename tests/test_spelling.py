@@ -64,3 +64,21 @@ def test_learned_dictionary_threshold(spark):
     assert words == {"ford", "toyota"}
     fixed = correct_spelling(df.withColumn("id", F.monotonically_increasing_id()), ["make"], learn_dictionary(df, "make", 0.02))
     assert {r.make for r in fixed.collect()} == {"ford", "toyota"}
+
+
+def test_spelling_recipe_saves_and_applies_without_a_job(spark):
+    import tempfile
+
+    from sparkscrub.plans import SpellingCorrector, chain_steps, load_recipe, save_recipe
+    from tests.test_recipes import jobs_started
+
+    folder = data_dir("sf0.001")
+    survey = spark.read.parquet(os.path.join(folder, "survey_text.parquet")).select("entry_id", "col1", "col2")
+    lexicon = spark.read.parquet(os.path.join(folder, "lexicon.parquet"))
+    model = chain_steps(survey, [SpellingCorrector(lexicon, columns=["col1", "col2"])])
+    assert jobs_started(spark, lambda: model.transform(survey)) == 0
+    location = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "recipe")
+    save_recipe(model, location)
+    loaded = load_recipe(location)
+    direct = correct_spelling(survey, ["col1", "col2"], lexicon)
+    assert sorted(map(tuple, loaded.transform(survey).collect()), key=repr) == sorted(map(tuple, direct.collect()), key=repr)
