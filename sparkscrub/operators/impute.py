@@ -65,10 +65,12 @@ def ranked_from_counts(counts: DataFrame, columns: Sequence[str], max_labels: in
 
         w = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("label"))
         counts = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= max_labels)
-    rows = counts.orderBy("column_name", F.col("count").desc(), "label").collect()
+    # The kept labels are few per column; they are ordered here rather than by a global sort.
+    # Python orders strings by code point, as Spark orders UTF-8 text.
+    rows = sorted(((r["column_name"], -r["count"], r["label"]) for r in counts.collect()))
     out: dict[str, list[str]] = {c: [] for c in columns}
-    for r in rows:
-        out[r["column_name"]].append(r["label"])
+    for name, _, label in rows:
+        out[name].append(label)
     return out
 
 

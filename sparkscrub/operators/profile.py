@@ -89,7 +89,8 @@ def by_column(df: DataFrame, columns: Sequence[tuple[str, T.DataType]], fields,
         return None
     out = stacked(df, columns, fields).groupBy("column_name").agg(*[c.alias(k) for k, c in aggs.items()])
     order = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("column_name"))
-    return out.withColumn("__pos", order).orderBy("__pos").drop("__pos")
+    # At most one row per column: one partition sorts it without a range-sampling job.
+    return out.withColumn("__pos", order).coalesce(1).sortWithinPartitions("__pos").drop("__pos")
 
 
 def distinct_text(c: Column, dt: T.DataType) -> Column:
