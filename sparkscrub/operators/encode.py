@@ -13,28 +13,32 @@ from sparkscrub.operators.impute import ranked_from_counts, ranked_labels
 
 def index_with_labels(df: DataFrame, labels: dict[str, list[str]], suffix: str = "_index", drop_source: bool = True) -> DataFrame:
     """Apply fixed label lists: a label's code is its position; NULL and unseen labels get
-    the number of labels. Runs as one JVM ``StringIndexerModel`` projection; no job."""
-    from pyspark.ml.feature import StringIndexerModel
+    the number of labels.
 
+    Each list becomes a small (label, code) table joined by a broadcast hash join, so a
+    lookup costs the same for any number of labels and the plan is built in a few calls.
+    The lists are bounded by the caller (a label cap, or a checked size), which is what
+    makes broadcasting them safe; the join adds no job and also works on streams.
+    """
     cols = [c for c in labels]
     if not cols:
         return df
-    tmp = {c: f"__enc_in_{i}" for i, c in enumerate(cols)}
-    out_names = {c: f"__enc_out_{i}" for i, c in enumerate(cols)}
-    done = df.select("*", *[qcol(c).cast("string").alias(tmp[c]) for c in cols])
-    # One model per column: label lists of different lengths must not be padded.
-    for c in cols:
-        model = StringIndexerModel.from_labels(list(labels[c]), inputCol=tmp[c], outputCol=out_names[c], handleInvalid="keep")
-        done = model.transform(done)
+    spark = df.sparkSession
+    out = df
+    codes = {}
+    for i, c in enumerate(cols):
+        table = spark.createDataFrame([(label, float(k)) for k, label in enumerate(labels[c])], f"__l{i} string, __k{i} double")
+        out = out.join(F.broadcast(table), qcol(c).cast("string") == F.col(f"__l{i}"), "left")
+        codes[c] = F.coalesce(F.col(f"__k{i}"), F.lit(float(len(labels[c]))))
     final = []
     for c in df.columns:
         if c in labels and drop_source:
-            final.append(F.col(out_names[c]).alias(f"{c}{suffix}"))
+            final.append(codes[c].alias(f"{c}{suffix}"))
         else:
             final.append(qcol(c))
             if c in labels:
-                final.append(F.col(out_names[c]).alias(f"{c}{suffix}"))
-    return done.select(*final)
+                final.append(codes[c].alias(f"{c}{suffix}"))
+    return out.select(*final)
 
 
 def rank_labels_distributed(counts: DataFrame) -> DataFrame:
