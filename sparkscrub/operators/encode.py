@@ -11,6 +11,18 @@ from sparkscrub.functions import qcol
 from sparkscrub.operators.impute import ranked_from_counts, ranked_labels
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _label_table(spark, labels: list[str], label_name: str, code_name: str) -> DataFrame:
+    """(label, code) as an inline table: local data, so broadcasting it runs no job."""
+    if not labels:
+        return spark.sql(f"SELECT CAST(NULL AS STRING) AS {label_name}, CAST(NULL AS DOUBLE) AS {code_name} WHERE false")
+    rows = ", ".join(f"({_sql_text(label)}, {k}D)" for k, label in enumerate(labels))
+    return spark.sql(f"SELECT * FROM VALUES {rows} AS t({label_name}, {code_name})")
+
+
 def index_with_labels(df: DataFrame, labels: dict[str, list[str]], suffix: str = "_index", drop_source: bool = True) -> DataFrame:
     """Apply fixed label lists: a label's code is its position; NULL and unseen labels get
     the number of labels.
@@ -27,7 +39,7 @@ def index_with_labels(df: DataFrame, labels: dict[str, list[str]], suffix: str =
     out = df
     codes = {}
     for i, c in enumerate(cols):
-        table = spark.createDataFrame([(label, float(k)) for k, label in enumerate(labels[c])], f"__l{i} string, __k{i} double")
+        table = _label_table(spark, labels[c], f"__l{i}", f"__k{i}")
         out = out.join(F.broadcast(table), qcol(c).cast("string") == F.col(f"__l{i}"), "left")
         codes[c] = F.coalesce(F.col(f"__k{i}"), F.lit(float(len(labels[c]))))
     final = []
