@@ -10,7 +10,7 @@ from sparkscrub.functions.missing import DEFAULT_MISSING_TOKENS, is_missing, nul
 from sparkscrub.functions.numbers import NUMBER_PATTERN, parse_number, clean_number
 from sparkscrub.functions.text import normalize_id, normalize_text, squeeze_repeats
 from sparkscrub.functions.urls import URL_PATTERN, clean_url, english_stop_words
-from sparkscrub.functions.dates import DATE_PATTERN, parse_datetime, format_datetime, date_part_columns
+from sparkscrub.functions.dates import DATE_PATTERN, parse_datetime, parse_datetime_named, format_datetime, date_part_columns
 
 __all__ = [
     "qcol", "is_string", "is_floating", "is_numeric", "is_temporal",
@@ -18,5 +18,5 @@ __all__ = [
     "NUMBER_PATTERN", "parse_number", "clean_number",
     "normalize_id", "normalize_text", "squeeze_repeats",
     "URL_PATTERN", "clean_url", "english_stop_words",
-    "DATE_PATTERN", "parse_datetime", "format_datetime", "date_part_columns",
+    "DATE_PATTERN", "parse_datetime", "parse_datetime_named", "format_datetime", "date_part_columns",
 ]

@@ -85,6 +85,9 @@ def _build(parts: Column, swap: bool) -> Column:
     return F.when(sec < 60, ts)
 
 
+_PARSED: dict[str, Column] = {}
+
+
 def _canonical(s: Column) -> Column:
     """'year|month|day|hour|minute|second|ampm|swappable' for the first layout that matches."""
     out = None
@@ -111,6 +114,20 @@ def parse_datetime(c: Column) -> Column:
     return F.element_at(F.transform(F.array(parts), build), 1)
 
 
+def parse_datetime_named(name: str) -> Column:
+    """:func:`parse_datetime` of the column called ``name``.
+
+    The expression takes about a thousand calls to build, so it is kept per column
+    name; a reference by name resolves against whichever table it is used on.
+    """
+    known = _PARSED.get(name)
+    if known is None:
+        known = parse_datetime(F.col("`" + name.replace("`", "``") + "`"))
+        if len(_PARSED) < 256:
+            _PARSED[name] = known
+    return known
+
+
 def format_datetime(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkscrub.functions import date_part_columns, format_datetime, parse_datetime, qcol
+from sparkscrub.functions import date_part_columns, format_datetime, parse_datetime_named, qcol
 from sparkscrub.functions.columns import is_string, is_temporal
 from sparkscrub.functions.dates import DATE_PART_SUFFIXES
 
@@ -24,7 +24,7 @@ def normalize_datetimes(df: DataFrame, columns: Sequence[str], suffix: str = "_n
     Text that does not parse is copied unchanged; NULL stays NULL.
     """
     _check_free(df, [f"{c}{suffix}" for c in columns])
-    new = [F.coalesce(format_datetime(parse_datetime(qcol(c))), qcol(c).cast("string")).alias(f"{c}{suffix}") for c in columns]
+    new = [F.coalesce(format_datetime(parse_datetime_named(c)), qcol(c).cast("string")).alias(f"{c}{suffix}") for c in columns]
     return df.select(*[qcol(c) for c in df.columns], *new)
 
 
@@ -41,7 +41,7 @@ def split_datetime(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     _check_free(df, [f"{c}_{s}" for c in cols for s in DATE_PART_SUFFIXES])
     hidden = {c: f"__ts_{i}" for i, c in enumerate(cols)}
     parsed = df.select("*", *[
-        (qcol(c) if is_temporal(types[c]) else parse_datetime(qcol(c))).alias(hidden[c]) for c in cols
+        (qcol(c) if is_temporal(types[c]) else parse_datetime_named(c)).alias(hidden[c]) for c in cols
     ])
     out = []
     for c in df.columns:

@@ -22,7 +22,7 @@ from sparkscrub.functions import (
     URL_PATTERN,
     clean_number,
     is_missing,
-    parse_datetime,
+    parse_datetime_named,
     parse_number,
     qcol,
 )
@@ -192,7 +192,7 @@ def detect_datetime_columns(df: DataFrame, columns: Sequence[str] | None = None,
         return {"present": ~is_missing(c, dt, tokens), "temporal": F.lit(False), "t": c}
 
     t = F.col("t")
-    looks = F.col("present") & t.rlike(DATE_PATTERN) & parse_datetime(t).isNotNull()
+    looks = F.col("present") & t.rlike(DATE_PATTERN) & parse_datetime_named("t").isNotNull()
     out = by_column(df, cols, fields, {
         "nonmissing_count": F.count_if("present"),
         "date_count": F.count_if(F.col("present") & (F.col("temporal") | looks)),
@@ -355,7 +355,7 @@ def profile_columns(df: DataFrame, sparse_threshold: float = 30.0, min_share: fl
         "row_count": F.count(F.lit(1)), "missing_count": F.count_if(~F.col("present")), "nonnull": F.count(v),
         "lo": F.min(F.xxhash64(v)), "hi": F.max(F.xxhash64(v)), "short": F.min(F.length(v)), "long": F.max(F.length(v)),
         "url_count": F.count_if(t.rlike(URL_PATTERN)),
-        "date_count": F.count_if(t.rlike(DATE_PATTERN) & parse_datetime(t).isNotNull()),
+        "date_count": F.count_if(t.rlike(DATE_PATTERN) & parse_datetime_named("t").isNotNull()),
         "plain_count": F.count(parse_number(t)),
         "clean_count": F.count_if(~t.rlike(TIME_OF_DAY) & clean_number(t).isNotNull()),
     }).collect()

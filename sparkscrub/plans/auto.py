@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkscrub.functions import (
-    DATE_PATTERN, DEFAULT_MISSING_TOKENS, URL_PATTERN, clean_number, is_missing, parse_datetime, qcol,
+    DATE_PATTERN, DEFAULT_MISSING_TOKENS, URL_PATTERN, clean_number, is_missing, parse_datetime_named, qcol,
 )
 from sparkscrub.functions.columns import is_floating, is_numeric, is_string, is_temporal, role_of_type
 from sparkscrub.functions.dates import DATE_PART_SUFFIXES, TIME_OF_DAY
@@ -121,7 +121,7 @@ class AutoPrepare(ConfigEstimator):
             F.min(F.xxhash64(v)).alias("lo"), F.max(F.xxhash64(v)).alias("hi"),
             F.min(F.length(v)).alias("short"), F.max(F.length(v)).alias("long"),
             F.count_if(t.rlike(URL_PATTERN)).alias("url"),
-            F.count_if(t.rlike(DATE_PATTERN) & parse_datetime(t).isNotNull()).alias("date"),
+            F.count_if(t.rlike(DATE_PATTERN) & parse_datetime_named("t").isNotNull()).alias("date"),
             F.count_if(~t.rlike(TIME_OF_DAY) & clean_number(t).isNotNull()).alias("num"),
         ).collect())
         r = {row["column_name"]: row for row in stats}
