@@ -19,7 +19,7 @@ SHAPES = {
 }
 KEYWORDS = re.compile(r"(?i:password|passwd|secret|token|api_?key)", re.ASCII)
 CONTEXT = re.compile(r"(?i:pass(?:word|wd|phrase|code)|pwd|secret|token|(?:api|access|private)[_ -]?key|credentials?|login)[\"']?\x20*[:=]\x20*"
-                     r"[\"']?([^\s\"'<>,;]{6,})", re.ASCII)
+                     r"[\"']?(?=([^\s\"'<>,;]{6,}))", re.ASCII)
 WORDS = 10_000
 BATCH_TEXTS = 500
 
