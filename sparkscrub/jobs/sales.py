@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkscrub.functions import DEFAULT_MISSING_TOKENS, clean_number, qcol
-from sparkscrub.functions.columns import is_numeric, is_string
+from sparkscrub.functions.columns import is_flat, is_numeric, is_string
 from sparkscrub.jobs import sqltext as _q
 from sparkscrub.jobs.tables import read
 from sparkscrub.operators import (
@@ -129,7 +129,9 @@ def export_sales_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """CSV chunks of 100 rows in sale order, written by one job and read back."""
     keys = [KEY, "received_at", "source_file"]
     target = fresh_folder(spark, "chunks")
-    written = write_chunks(sales(spark, folder), target, keys, 100, columns=keys)
+    whole = sales(spark, folder)
+    flat = whole.select(*[qcol(f.name) if is_flat(f.dataType) else F.to_json(qcol(f.name)).alias(f.name) for f in whole.schema.fields])
+    written = write_chunks(flat, target, keys, 100)
     back = read_written_csv(spark, target, written.drop("chunk").schema)
     return back.select(*keys, "row_number", F.col("chunk").cast("bigint").alias("chunk"))
 
@@ -176,7 +178,7 @@ def neighborhood_fill_recipe(df: DataFrame):
 def _save_and_reload(spark: SparkSession, model, name: str):
     target = fresh_folder(spark, name)
     save_recipe(model, target)
-    return load_recipe(target)
+    return load_recipe(target, spark)
 
 
 def save_load_recipe_next(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,52 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkscrub.functions import qcol
-from sparkscrub.operators.impute import ranked_from_counts, ranked_labels
+from sparkscrub.operators.impute import label_counts
+from sparkscrub.session import fresh_folder
 
+LABEL_SCHEMA = "label string, code double, place int"
 
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-
-def _label_table(spark, labels: list[str], label_name: str, code_name: str) -> DataFrame:
-    """(label, code) as an inline table: local data, so broadcasting it runs no job."""
-    if not labels:
-        return spark.sql(f"SELECT CAST(NULL AS STRING) AS {label_name}, CAST(NULL AS DOUBLE) AS {code_name} WHERE false")
-    rows = ", ".join(f"({_sql_text(label)}, {k}D)" for k, label in enumerate(labels))
-    return spark.sql(f"SELECT * FROM VALUES {rows} AS t({label_name}, {code_name})")
-
-
-def index_with_labels(df: DataFrame, labels: dict[str, list[str]], suffix: str = "_index", drop_source: bool = True) -> DataFrame:
-    """Apply fixed label lists: a label's code is its position; NULL and unseen labels get
-    the number of labels.
-
-    Each list becomes a small (label, code) table joined by a broadcast hash join, so a
-    lookup costs the same for any number of labels and the plan is built in a few calls.
-    The lists are bounded by the caller (a label cap, or a checked size), which is what
-    makes broadcasting them safe; the join adds no job and also works on streams.
-    """
-    cols = [c for c in labels]
-    if not cols:
-        return df
-    spark = df.sparkSession
-    out = df
-    codes = {}
-    for i, c in enumerate(cols):
-        table = _label_table(spark, labels[c], f"__l{i}", f"__k{i}")
-        out = out.join(F.broadcast(table), qcol(c).cast("string") == F.col(f"__l{i}"), "left")
-        codes[c] = F.coalesce(F.col(f"__k{i}"), F.lit(float(len(labels[c]))))
-    final = []
-    for c in df.columns:
-        if c in labels and drop_source:
-            final.append(codes[c].alias(f"{c}{suffix}"))
-        else:
-            final.append(qcol(c))
-            if c in labels:
-                final.append(codes[c].alias(f"{c}{suffix}"))
-    return out.select(*final)
-
-
-def rank_labels_distributed(counts: DataFrame) -> DataFrame:
+def rank_labels(counts: DataFrame) -> DataFrame:
     """(column_name, label, code) ranking labels by count descending, then label, per column,
     without bringing labels to the driver or one column's labels into one task.
 
@@ -70,36 +31,63 @@ def rank_labels_distributed(counts: DataFrame) -> DataFrame:
         "column_name", "label", (F.col("rn") - F.col("first")).cast("double").alias("code"))
 
 
-def encode_categories(df: DataFrame, columns: Sequence[str], max_labels: int | None = None,
-                      driver_limit: int = 100_000) -> DataFrame:
-    """Replace each column with ``<c>_index`` (double): labels ranked by row count
-    descending, ties by label ascending; NULL (and, with ``max_labels``, rarer labels)
-    get the number of labels kept.
+def fit_labels(counts: DataFrame, columns: Sequence[str], location: str) -> dict:
+    """Write the code of every label to a Parquet table at ``location``, one folder per column.
 
-    Labels are exact text: case, spaces and tokens such as 'N/A' are ordinary labels.
-    Columns with at most ``driver_limit`` labels are encoded from a label list held in
-    the plan; larger columns are ranked and joined back without leaving the cluster.
+    Returns what applying the codes needs: where the table is, and each column's number of labels.
     """
-    from sparkscrub.operators.impute import label_counts
+    place = F.array_position(F.array(*map(F.lit, columns)), F.col("column_name")).cast("int")
+    ranked = rank_labels(counts).select("label", "code", place.alias("place"))
+    ranked.write.partitionBy("place").parquet(location)
+    sizes = {r["place"]: r["n"] for r in label_table(counts.sparkSession, location).groupBy("place").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {"table": location, "sizes": {c: sizes.get(i, 0) for i, c in enumerate(columns, 1)}}
 
-    cols = list(columns)
-    if not cols:
-        return df
-    counts = label_counts(df, cols, tokens=None)
-    sizes = {r["column_name"]: r["n"] for r in counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    kept = {c: min(sizes.get(c, 0), max_labels) if max_labels is not None else sizes.get(c, 0) for c in cols}
-    small = [c for c in cols if kept[c] <= driver_limit]
-    large = [c for c in cols if c not in small]
-    out = index_with_labels(df, ranked_from_counts(counts, small, max_labels), drop_source=False) if small else df
-    if large:
-        codes = rank_labels_distributed(counts.where(F.col("column_name").isin(*large)))
-        if max_labels is not None:
-            codes = codes.where(F.col("code") < max_labels)
-        for c in large:
-            part = codes.where(F.col("column_name") == c).select(F.col("label").alias(f"__l_{c}"), F.col("code").alias(f"__k_{c}"))
-            out = out.join(part, qcol(c).cast("string") == F.col(f"__l_{c}"), "left")
-            out = out.withColumn(f"{c}_index", F.coalesce(F.col(f"__k_{c}"), F.lit(float(kept[c])))).drop(f"__l_{c}", f"__k_{c}")
+
+def label_table(spark, location: str) -> DataFrame:
+    return spark.read.schema(LABEL_SCHEMA).parquet(location)
+
+
+def most_frequent(spark, fitted: dict) -> dict[str, str | None]:
+    """The label with code 0 of each column."""
+    if not fitted["sizes"]:
+        return {}
+    first = {r["place"]: r["label"] for r in label_table(spark, fitted["table"]).where("code = 0").collect()}
+    return {c: first.get(i) for i, c in enumerate(fitted["sizes"], 1)}
+
+
+def index_with_labels(df: DataFrame, fitted: dict, drop_source: bool = True) -> DataFrame:
+    """Apply fitted codes as ``<c>_index``; NULL and unseen labels get the number of labels.
+
+    Each column joins its part of the label table on the exact text. Spark broadcasts a part
+    only if its files are small. The join adds no job and also works on streams.
+    """
+    codes = {}
+    out = df
+    for i, (c, size) in enumerate(fitted["sizes"].items(), 1):
+        if c in df.columns:
+            codes[c] = F.lit(float(size))
+            if size:
+                part = label_table(df.sparkSession, fitted["table"]).where(F.col("place") == i)
+                part = part.select(F.col("label").alias(f"__l{i}"), F.col("code").alias(f"__k{i}"))
+                out = out.join(part, qcol(c).cast("string") == F.col(f"__l{i}"), "left")
+                codes[c] = F.coalesce(F.col(f"__k{i}"), codes[c])
     final = []
     for c in df.columns:
-        final.append(F.col(f"`{c}_index`") if c in cols else qcol(c))
+        if c not in codes or not drop_source:
+            final.append(qcol(c))
+        if c in codes:
+            final.append(codes[c].alias(f"{c}_index"))
     return out.select(*final)
+
+
+def encode_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace each column with ``<c>_index`` (double): labels ranked by row count
+    descending, ties by label ascending; NULL gets the number of labels.
+
+    Labels are exact text: case, spaces and tokens such as 'N/A' are ordinary labels. They are
+    ranked and joined on the cluster, however many there are.
+    """
+    cols = list(columns)
+    if not cols:
+        return df
+    return index_with_labels(df, fit_labels(label_counts(df, cols, tokens=None), cols, fresh_folder(df.sparkSession, "labels")))

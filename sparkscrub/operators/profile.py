@@ -402,43 +402,19 @@ def profile_columns(df: DataFrame, sparse_threshold: float = 30.0, min_share: fl
     return df.sparkSession.createDataFrame([tuple(r) for r in rows], schema)
 
 
-def approx_top_labels(df: DataFrame, columns: Sequence[str], min_share: float = 0.01, sample_rows: int = 200_000,
-                      seed: int = 17) -> DataFrame:
+def approx_top_labels(df: DataFrame, columns: Sequence[str], min_share: float = 0.01) -> DataFrame:
     """Frequent labels per column: every label with at least ``min_share`` of the column's
     non-NULL values, with its count.
 
-    A random sample of about ``sample_rows`` rows nominates candidates (labels with at
-    least half of ``min_share`` in the sample); one more scan counts only those
-    candidates exactly, so the reported counts are exact and no rare label can slip in.
-    A label at ``min_share`` is missed only if its sample share falls below half of its
-    true share, which for the default sample size does not happen in practice.
+    One grouped count over all rows decides, so no frequent label is missed. Labels are counted
+    in each task first, and only those that pass leave the cluster.
     """
     from sparkscrub.operators.impute import label_counts
 
-    cols = list(columns)
-    total = df.count()
-    fraction = 1.0 if total <= sample_rows else sample_rows / total
-    sample = df if fraction >= 1.0 else df.sample(fraction=fraction, seed=seed)
-    sample_counts = label_counts(sample, cols, tokens=None)
-    sample_totals = sample_counts.groupBy("column_name").agg(F.sum("count").alias("n"))
-    nominated = (sample_counts.join(sample_totals, "column_name")
-                 .where(F.col("count") >= F.lit(min_share / 2.0) * F.col("n"))
-                 .select("column_name", "label").collect())
-    candidates: dict[str, list[str]] = {c: [] for c in cols}
-    for r in nominated:
-        candidates[r["column_name"]].append(r["label"])
-    pairs = [F.struct(F.lit(c).alias("column_name"),
-                      F.when(qcol(c).cast("string").isin(*candidates[c]), qcol(c).cast("string")).alias("label"))
-             for c in cols if candidates[c]]
-    totals = df.agg(*[F.count(qcol(c)).alias(f"n{i}") for i, c in enumerate(cols)]).collect()[0]
-    nonnull = {c: totals[f"n{i}"] for i, c in enumerate(cols)}
-    schema = "column_name string, label string, est_count double"
-    if not pairs:
-        return df.sparkSession.createDataFrame([], schema)
-    counted = (df.select(F.inline(F.array(*pairs))).where(F.col("label").isNotNull())
-               .groupBy("column_name", "label").agg(F.count(F.lit(1)).alias("count")))
-    limit = F.element_at(F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(float(nonnull[c])))]), F.col("column_name"))
-    return (counted.where(F.col("count") >= F.lit(min_share) * limit)
+    counts = label_counts(df, list(columns), tokens=None)
+    # One row per column: small by construction, so it is broadcast.
+    totals = counts.groupBy("column_name").agg(F.sum("count").alias("n"))
+    return (counts.join(F.broadcast(totals), "column_name").where(F.col("count") >= F.lit(min_share) * F.col("n"))
             .select("column_name", "label", F.col("count").cast("double").alias("est_count")))
 
 

@@ -31,13 +31,15 @@ from sparkscrub.functions import (
 )
 from sparkscrub.functions.columns import is_floating, is_numeric, is_string, is_temporal, role_of_type
 from sparkscrub.functions.dates import DATE_PART_SUFFIXES, TIME_OF_DAY
-from sparkscrub.operators.impute import ranked_labels
+from sparkscrub.operators.encode import fit_labels, most_frequent
+from sparkscrub.operators.impute import label_counts
 from sparkscrub.operators.profile import distinct_text
 from sparkscrub.operators.skew import boxcox_lambdas, exact_distinct, numeric_summary, shift_for
 from sparkscrub.plans.stages import (
     ConfigEstimator, DropModel, EncodeModel, MeanFillModel, ModeFillModel, NullTokensModel, NumberCastModel, SelectModel,
     SkewModel, SplitDatesModel, UrlKeyModel,
 )
+from sparkscrub.session import fresh_folder
 
 
 class AutoPrepare(ConfigEstimator):
@@ -47,15 +49,14 @@ class AutoPrepare(ConfigEstimator):
     double and exempt from treatment), ``sparse_threshold`` (percent missing that drops a
     column), ``min_share`` (share of values that makes a text column dates or web
     addresses), ``numeric_share`` (share that makes it numbers), ``skew_threshold``,
-    ``min_distinct`` (distinct values needed before de-skewing), ``max_labels`` (most
-    frequent labels kept per category column; the rest share the unseen code),
+    ``min_distinct`` (distinct values needed before de-skewing),
     ``fill_categories`` (fill missing categories with the mode, else give them their own
     code), ``tokens`` (missing-value tokens).
     """
 
     defaults = {
         "keep": [], "label": None, "sparse_threshold": 60.0, "min_share": 0.5, "numeric_share": 0.95,
-        "skew_threshold": 0.7, "min_distinct": 50, "max_labels": 1000, "fill_categories": True,
+        "skew_threshold": 0.7, "min_distinct": 50, "fill_categories": True,
         "tokens": list(DEFAULT_MISSING_TOKENS),
     }
 
@@ -91,14 +92,14 @@ class AutoPrepare(ConfigEstimator):
         stages.append(MeanFillModel({"means": means}))
         stages.append(SkewModel({"steps": steps}))
 
-        labels = ranked_labels(staged, cats, cfg["max_labels"], tokens)
+        labels = fit_labels(label_counts(staged, cats, tokens), cats, fresh_folder(df.sparkSession, "labels")) if cats else {"sizes": {}}
         if cfg["fill_categories"]:
-            stages.append(ModeFillModel({"modes": {c: (labels[c][0] if labels[c] else None) for c in cats}, "tokens": tokens}))
-        stages.append(EncodeModel({"labels": labels}))
+            stages.append(ModeFillModel({"modes": most_frequent(df.sparkSession, labels), "tokens": tokens}))
+        stages.append(EncodeModel(labels))
 
         parts = [f"{c}_{s}" for c in by_role["datetime"] for s in DATE_PART_SUFFIXES]
         final = keep + ([label] if label else []) + numbers + parts + [f"{c}_index" for c in cats]
-        ledger = self._ledger(df, roles, keep, label, others, means, steps, labels, cfg)
+        ledger = self._ledger(df, roles, keep, label, others, means, steps, labels["sizes"], cfg)
         stages.append(SelectModel({"columns": final, "ledger": ledger}))
         return PipelineModel(stages)
 
@@ -197,5 +198,5 @@ class AutoPrepare(ConfigEstimator):
                 else:
                     acts = (["clean_url"] if role == "url" else []) + (["fill_mode"] if cfg["fill_categories"] else []) + ["encode"]
                     rows.append({"column_name": c, "role": role, "action": ",".join(acts), "output_column": f"{c}_index",
-                                 "fitted_value": float(len(labels.get(c, [])))})
+                                 "fitted_value": float(labels.get(c, 0))})
         return rows

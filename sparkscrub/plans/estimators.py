@@ -5,11 +5,14 @@ them in a ``pyspark.ml.Pipeline`` fits each on the previous stage's output."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sparkscrub.functions import DEFAULT_MISSING_TOKENS
+from sparkscrub.functions import DEFAULT_MISSING_TOKENS, qcol
 from sparkscrub.functions.columns import is_floating, is_numeric, is_string, is_temporal
+from sparkscrub.functions.dates import TIME_OF_DAY
 from sparkscrub.operators.columns import flagged_names
-from sparkscrub.operators.impute import column_means, column_modes, label_counts, ranked_from_counts
+from sparkscrub.operators.encode import fit_labels
+from sparkscrub.operators.impute import column_means, column_modes, label_counts
 from sparkscrub.operators.profile import (
     constant_flags, detect_datetime_columns, detect_dirty_numeric, detect_skewed_columns, detect_url_columns, profile_missing,
 )
@@ -18,6 +21,7 @@ from sparkscrub.plans.stages import (
     ConfigEstimator, DropModel, EncodeModel, MeanFillModel, ModeFillModel, NullTokensModel, NumberCastModel, SkewModel,
     SplitDatesModel, UrlKeyModel,
 )
+from sparkscrub.session import fresh_folder
 
 
 def _chosen(df: DataFrame, cfg: dict, keep) -> list[str]:
@@ -82,7 +86,10 @@ class DateSplitter(ConfigEstimator):
 
 
 class NumberCaster(ConfigEstimator):
-    """Numeric types to double; text that is more than ``min_share`` numbers once stripped is cleaned."""
+    """Numeric types to double; text that is more than ``min_share`` numbers once stripped is cleaned.
+
+    Columns in which most values are times of day, such as 11:46:12, stay text.
+    """
 
     defaults = {"min_share": 0.95, "columns": None, "exclude": []}
 
@@ -92,6 +99,9 @@ class NumberCaster(ConfigEstimator):
         types = {f.name: f.dataType for f in df.schema.fields}
         widen = [c for c in df.columns if c in flags and is_numeric(types[c])]
         clean = [c for c in df.columns if c in flags and is_string(types[c])]
+        if clean:
+            times = df.agg(*[(2 * F.count_if(qcol(c).rlike(TIME_OF_DAY)) > F.count(qcol(c))).alias(f"t{i}") for i, c in enumerate(clean)]).first()
+            clean = [c for c, is_time in zip(clean, times, strict=True) if not is_time]
         return NumberCastModel({"widen": widen, "clean": clean})
 
 
@@ -135,22 +145,15 @@ class ModeImputer(ConfigEstimator):
 class CategoryEncoder(ConfigEstimator):
     """Frequency-ranked codes per category column; NULL and unseen labels get the label count."""
 
-    defaults = {"columns": None, "max_labels": None, "keep_source": False, "label_limit": 100_000}
+    defaults = {"columns": None, "keep_source": False}
 
     def _fit(self, df: DataFrame) -> EncodeModel:
-        """The label lists become part of the recipe, so their size is checked first: with
-        no ``max_labels``, a column with more than ``label_limit`` labels is an error."""
-        from pyspark.sql import functions as F
-
         cfg = self.getConfig()
         cols = _chosen(df, cfg, lambda dt: not (is_numeric(dt) or is_temporal(dt)))
-        counts = label_counts(df, cols, tokens=None)
-        if cfg["max_labels"] is None and cols:
-            sizes = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()
-            large = {r["column_name"]: r["n"] for r in sizes if r["n"] > cfg["label_limit"]}
-            if large:
-                raise ValueError(f"too many labels to keep in a recipe: {large}; set max_labels")
-        return EncodeModel({"labels": ranked_from_counts(counts, cols, cfg["max_labels"]), "keep_source": cfg["keep_source"]})
+        if not cols:
+            return EncodeModel({})
+        fitted = fit_labels(label_counts(df, cols, tokens=None), cols, fresh_folder(df.sparkSession, "labels"))
+        return EncodeModel({**fitted, "keep_source": cfg["keep_source"]})
 
 
 class ShiftLog(ConfigEstimator):

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkscrub.plans.stages import SelectModel, StateModel
+from sparkscrub.operators.encode import label_table
+from sparkscrub.plans.stages import EncodeModel, SelectModel, StateModel
 
 REPORT_SCHEMA = "column_name string, role string, action string, output_column string, fitted_value double"
 
@@ -18,14 +19,26 @@ def chain_steps(df: DataFrame, steps: Sequence) -> PipelineModel:
 
 
 def save_recipe(model: PipelineModel, location: str) -> str:
-    """Save a fitted recipe with all its state to a new folder or bucket location."""
+    """Save a fitted recipe with all its state, label tables included, to a new folder or bucket location."""
     model.write().save(location)
+    for i, stage in enumerate(model.stages):
+        if isinstance(stage, EncodeModel) and stage.getState().get("table"):
+            labels = label_table(SparkSession.active(), stage.getState()["table"])
+            labels.write.partitionBy("place").parquet(f"{location}/label-tables/{i}")
     return location
 
 
-def load_recipe(location: str) -> PipelineModel:
-    """Load a fitted recipe as it was saved; nothing is refitted."""
-    return PipelineModel.load(location)
+def load_recipe(location: str, spark: SparkSession | None = None) -> PipelineModel:
+    """Load a fitted recipe as it was saved, into ``spark`` if given; nothing is refitted.
+
+    Label tables are read from ``location``, so the folder may have moved since it was saved.
+    """
+    reader = PipelineModel.read()
+    model = (reader.session(spark) if spark else reader).load(location)
+    for i, stage in enumerate(model.stages):
+        if isinstance(stage, EncodeModel) and stage.getState().get("table"):
+            stage._set(state={**stage.getState(), "table": f"{location}/label-tables/{i}"})
+    return model
 
 
 def recipe_report(spark: SparkSession, model: PipelineModel) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkscrub.functions import (
-    DEFAULT_MISSING_TOKENS, clean_number, clean_url, is_missing, normalize_id, null_if_missing, parse_number, qcol,
+    DEFAULT_MISSING_TOKENS, clean_number, clean_url, is_missing, null_if_missing, parse_number, qcol,
 )
 from sparkscrub.operators.dates import split_datetime
 from sparkscrub.operators.encode import index_with_labels
@@ -182,22 +182,17 @@ class ModeFillModel(StateModel):
 
 
 class EncodeModel(StateModel):
-    """Replaces each category column with ``<c>_index``: the rank of its label by frequency."""
+    """Replaces each category column with ``<c>_index``: the rank of its label by frequency.
+
+    Every label of the training data has its code, in a Parquet table that is saved with the recipe.
+    """
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        labels = {c: ls for c, ls in self.getState().get("labels", {}).items() if c in df.columns}
-        return index_with_labels(df, labels, drop_source=not self.getState().get("keep_source", False))
+        state = self.getState()
+        return index_with_labels(df, state, drop_source=not state.get("keep_source", False)) if state.get("sizes") else df
 
     def report_rows(self):
-        return [(c, "categorical", "encode", f"{c}_index", float(len(ls))) for c, ls in self.getState().get("labels", {}).items()]
-
-
-class NormalizeIdsModel(StateModel):
-    """Adds ``<c>_new`` with the normalised identifier."""
-
-    def _transform(self, df: DataFrame) -> DataFrame:
-        cols = self.getState().get("columns", [])
-        return df.select(*[qcol(c) for c in df.columns], *[normalize_id(qcol(c)).alias(f"{c}_new") for c in cols])
+        return [(c, "categorical", "encode", f"{c}_index", float(n)) for c, n in self.getState().get("sizes", {}).items()]
 
 
 class SelectModel(StateModel):

@@ -127,11 +127,8 @@ def test_approx_distinct_close_and_exact_small(spark):
     assert got["one"] == 1.0 and got["none"] == 0.0
 
 
-def test_encode_distributed_path_matches_driver_path(spark):
+def test_codes_rank_labels_by_count_then_text(spark):
     rows = [("b",), ("a",), ("c",), ("c",), (None,), ("d",), ("a",), ("c",)]
     df = spark.createDataFrame(rows, "k string").withColumn("j", F.upper("k"))
-    driver = encode_categories(df, ["k", "j"]).collect()
-    cluster = encode_categories(df, ["k", "j"], driver_limit=2).collect()
-    assert sorted(map(tuple, driver)) == sorted(map(tuple, cluster))
-    capped = encode_categories(df, ["k"], max_labels=2, driver_limit=1).collect()
-    assert sorted(r.k_index for r in capped) == sorted([2.0, 1.0, 0.0, 0.0, 2.0, 2.0, 1.0, 0.0])
+    out = encode_categories(df, ["k", "j"]).collect()
+    assert sorted(map(tuple, out)) == [(x, x) for x in (0.0, 0.0, 0.0, 1.0, 1.0, 2.0, 3.0, 4.0)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkscrub.jobs import sales
 from sparkscrub.plans import (
-    AutoPrepare, CategoryEncoder, MeanImputer, MissingTokens, ModeImputer, chain_steps, load_recipe, recipe_report,
+    AutoPrepare, CategoryEncoder, MeanImputer, MissingTokens, ModeImputer, NumberCaster, chain_steps, load_recipe, recipe_report,
     save_recipe,
 )
 from tests.conftest import data_dir
@@ -96,14 +96,18 @@ def test_mean_imputer_leaves_observed_cells(spark):
     assert [r.x for r in out] == [3.0, 4.0, 4.0, 5.0]
 
 
-def test_encoder_refuses_unbounded_label_lists(spark):
-    import pytest
+def test_every_label_keeps_its_code_when_a_saved_recipe_moves(spark):
+    import os
 
-    df = spark.range(50).select(F.col("id").cast("string").alias("k"))
-    with pytest.raises(ValueError):
-        CategoryEncoder(columns=["k"], label_limit=10).fit(df)
-    model = CategoryEncoder(columns=["k"], label_limit=10, max_labels=5).fit(df)
-    assert model.transform(df).where("k_index = 5").count() == 45
+    from sparkscrub.plans import chain_steps, load_recipe, save_recipe
+    from sparkscrub.session import fresh_folder
+
+    # Labels that look like settings or quotes are ordinary text.
+    df = spark.range(5000).select(F.when(F.col("id") > 2, F.concat(F.lit("k"), "id")).otherwise(F.lit("${spark.app.name}'\\")).alias("k"))
+    location = save_recipe(chain_steps(df, [CategoryEncoder(columns=["k"])]), fresh_folder(spark, "recipe")).removeprefix("file:")
+    os.rename(location, f"{location}-moved")
+    out = load_recipe(f"{location}-moved", spark).transform(df)
+    assert out.select("k_index").distinct().count() == 4998 and out.where("k_index = 0").count() == 3
 
 
 def test_named_auto_treatments(spark):
@@ -141,3 +145,22 @@ def test_auto_prepare_awkward_inputs(spark):
     roles = {r.column_name: r.role for r in recipe_report(spark, model).collect()}
     assert roles == {"id": "key", "SALE PRICE": "numerical", "flag": "categorical", "tags": "other",
                      "a.b": "datetime", "allnull": "sparse"}
+
+
+def test_times_of_day_stay_text(spark):
+    df = spark.createDataFrame([("11:46:12", "$1,000"), ("08:05:00", "2"), (None, "3")], "at string, price string")
+    out = NumberCaster().fit(df).transform(df)
+    assert dict(out.dtypes) == {"at": "string", "price": "double"}
+
+
+def test_chunks_hold_whole_rows(spark):
+    from sparkscrub.session import fresh_folder
+    from sparkscrub.sources import write_chunks
+    from sparkscrub.sources.io import read_written_csv
+
+    df = spark.createDataFrame([(i, f"a,{i}\n\"b\"", None if i % 3 else "") for i in range(250)], "id bigint, text string, gap string")
+    folder = fresh_folder(spark, "chunks")
+    written = write_chunks(df, folder, ["id"], 100)
+    back = read_written_csv(spark, folder, written.drop("chunk").schema)
+    assert sorted(map(tuple, back.select(*df.columns).collect())) == sorted(map(tuple, df.collect()))
+    assert back.select("chunk").distinct().count() == 3

@@ -13,7 +13,7 @@ from tests.conftest import data_dir
 def test_top_labels_bounds(spark):
     df = spark.read.parquet(os.path.join(data_dir("sf0.01"), "traffic_stops.parquet"))
     cols = ["make", "color", "officer_ref"]
-    got = {(r.column_name, r.label): r.est_count for r in approx_top_labels(df, cols, 0.01, sample_rows=500).collect()}
+    got = {(r.column_name, r.label): r.est_count for r in approx_top_labels(df, cols, 0.01).collect()}
     for c in cols:
         n = df.where(F.col(c).isNotNull()).count()
         exact = {r[c]: r["count"] for r in df.where(F.col(c).isNotNull()).groupBy(c).count().collect()}
