@@ -41,7 +41,7 @@ def flatten_parts(content: str | Column, tokens_per_unit: dict[str, int] = TOKEN
     A part of an unknown type is an attachment that takes no tokens. Null parts are skipped.
     """
     parts = F.filter(F.coalesce(content, F.array().cast(f"array<{PART}>")), lambda p: p.isNotNull())
-    is_text = lambda p: F.coalesce(p["type"], F.lit("text")) == "text"
+    is_text = lambda p: F.coalesce(p["type"], F.lit("text")) == "text"
     text = F.array_join(F.transform(parts, lambda p, i: F.when(is_text(p), escape(F.coalesce(p["text"], F.lit("")))).otherwise(
         F.concat(F.lit("<|"), escape(p["type"]), F.lit(":"), i, F.lit("|>")))), "")
     rate = F.create_map(*[F.lit(x) for pair in tokens_per_unit.items() for x in pair])

@@ -42,7 +42,7 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     spread = F.floor(F.lit(2.0 ** 62) / F.col("n_words")).cast("long")
     sorted_ = F.sort_array(F.transform("_windows", lambda h, i: F.pmod(h, spread) * F.col("n_words") + i))
     out = out.withColumn("_sorted", F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"), sorted_))
-    hash_of = lambda x: F.call_function("div", x, F.col("n_words"))
+    hash_of = lambda x: F.call_function("div", x, F.col("n_words"))
     again = F.filter(F.transform("_sorted", lambda x, i: F.when(
         (hash_of(x) == hash_of(F.get("_sorted", i - 1))) | (hash_of(x) == hash_of(F.get("_sorted", i + 1))),
         F.pmod(x, F.col("n_words")))), lambda x: x.isNotNull())
