@@ -26,7 +26,7 @@ from sparkscrub.plans import (
 )
 from sparkscrub.plans.stages import NumberCastModel
 from sparkscrub.session import fresh_folder
-from sparkscrub.sources import write_chunks, write_csv, write_parquet
+from sparkscrub.sources import read_parquet, write_chunks, write_csv, write_parquet
 from sparkscrub.sources.io import read_written_csv
 
 KEY = "sale_id"
@@ -285,19 +285,29 @@ def stepwise_clean_sales(spark: SparkSession, folder: str) -> DataFrame:
     steps = [("sparse", SparseColumnDropper(threshold=30.0)), ("constant", ConstantColumnDropper()),
              ("urls", UrlCleaner()), ("dates", DateSplitter())]
     for name, step in steps:
+        before = set(df.columns)
         df = step.fit(df).transform(df)
-        if name == "dates":
-            write_csv(_flat(df), fresh_folder(spark, "after-dates"))
-    features = [c for c in df.columns if c != KEY and not c.startswith("sale_date_")]
+    date_parts = set(df.columns) - before
+    df = _written(df, "dates")
+    write_csv(_flat(df), fresh_folder(spark, "after-dates"))
+    features = [c for c in df.columns if c != KEY and c not in date_parts]
     df = chain_steps(df, [MissingTokens(columns=features), NumberCaster(columns=features),
                           MeanImputer(columns=features)]).transform(df)
+    df = _written(df, "fill")
     write_csv(_flat(df), fresh_folder(spark, "after-fill"))
-    numbers = [f.name for f in df.schema.fields if is_numeric(f.dataType) and f.name != KEY and not f.name.startswith("sale_date_")]
-    df = SkewReducer(columns=numbers).fit(df).transform(df)
+    numbers = [f.name for f in df.schema.fields if is_numeric(f.dataType) and f.name != KEY and f.name not in date_parts]
+    df = _written(SkewReducer(columns=numbers).fit(df).transform(df), "skew")
     write_csv(_flat(df), fresh_folder(spark, "after-skew"))
     return df
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """The same table, read back from files, so that later steps don't compute it again."""
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return read_parquet(df.sparkSession, path)
+
+
 def _flat(df: DataFrame) -> DataFrame:
     """Nested columns as JSON text, so the table can be written as CSV."""
     return df.select(*[F.to_json(qcol(f.name)).alias(f.name) if f.dataType.typeName() in ("array", "struct", "map") else qcol(f.name)
@@ -308,12 +318,12 @@ def legacy_clean_export(spark: SparkSession, folder: str) -> DataFrame:
     """Drop columns at least 80% missing and single-valued ones, add normalised dates,
     flag web-address and date columns, and export 100-row CSV chunks in sale order."""
     df = sales(spark, folder)
-    df = drop_sparse_columns(df, 80.0)
-    df = ConstantColumnDropper().fit(df).transform(df)
+    keys = [KEY, "received_at", "source_file"]
+    df = drop_sparse_columns(df, 80.0, [c for c in df.columns if c not in keys])
+    df = ConstantColumnDropper(columns=[c for c in df.columns if c not in keys and df.schema[c].dataType.typeName() != "map"]).fit(df).transform(df)
     dates = [c for c in _date_columns(df) if is_string(df.schema[c].dataType)]
     urls = flagged_names(detect_url_columns(df))
     df = normalize_datetimes(df, dates)
-    keys = [KEY, "received_at", "source_file"]
     target = fresh_folder(spark, "legacy-chunks")
     written = write_chunks(_flat(df), target, keys, 100)
     return written.withColumn("url_columns", F.lit(",".join(urls))).withColumn("date_columns", F.lit(",".join(dates)))

@@ -83,14 +83,20 @@ def stacked(df: DataFrame, columns: Sequence[tuple[str, T.DataType]], fields) ->
 
 
 def by_column(df: DataFrame, columns: Sequence[tuple[str, T.DataType]], fields, aggs: dict[str, Column]) -> DataFrame:
-    """Per-column aggregates over the stacked layout, one row per column in table order."""
+    """Per-column aggregates over the stacked layout, one row per column in table order.
+
+    A table without rows gives every column a row too, with counts of 0 and no other measures.
+    """
     names = [n for n, _ in columns]
     if not names:
         return None
     out = stacked(df, columns, fields).groupBy("column_name").agg(*[c.alias(k) for k, c in aggs.items()])
-    order = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("column_name"))
-    # At most one row per column: one partition sorts it without a range-sampling job.
-    return out.withColumn("__pos", order).coalesce(1).sortWithinPartitions("__pos").drop("__pos")
+    listed = df.sparkSession.range(0, len(names), 1, 1).select(
+        F.get(F.array(*[F.lit(n) for n in names]), F.col("id").cast("int")).alias("column_name"))
+    counted = [F.when(F.col("__found").isNull(), F.lit(0).cast("bigint")).otherwise(F.col(f.name)).alias(f.name)
+               if isinstance(f.dataType, T.LongType) else F.col(f.name) for f in out.schema.fields[1:]]
+    # At most one row per column, so it is broadcast; the join keeps the order of the one-partition list.
+    return listed.join(F.broadcast(out.withColumn("__found", F.lit(True))), "column_name", "left").select("column_name", *counted)
 
 
 def distinct_text(c: Column, dt: T.DataType) -> Column:
@@ -152,11 +158,9 @@ def constant_flags(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     """
     cols = _select_columns(df, columns, lambda dt: not isinstance(dt, T.MapType))
     out = per_column(df, [n for n, _ in cols], {
-        "lo": [F.min(qcol(n)).cast("string") for n, _ in cols],
-        "hi": [F.max(qcol(n)).cast("string") for n, _ in cols],
-        "nonnull": [F.count(qcol(n)) for n, _ in cols],
+        "same": [F.min(qcol(n)) == F.max(qcol(n)) for n, _ in cols],
     })
-    return out.select("column_name", ((F.col("nonnull") > 0) & F.equal_null(F.col("lo"), F.col("hi"))).alias("flagged"))
+    return out.select("column_name", F.coalesce("same", F.lit(False)).alias("flagged"))
 
 
 def _share_verdict(out: DataFrame, hits: str, min_share: float) -> Column:

@@ -13,8 +13,8 @@ How it runs:
    sides are exploded into such variants and equi-joined, and every candidate pair
    is verified with ``levenshtein``. Tokens longer than the longest word plus ``k``
    cannot be within ``k`` of any word and are skipped, which loses nothing.
-3. Each distinct text is rebuilt in token order and joined back to the rows by value,
-   so a text repeated in many rows is corrected once.
+3. The corrections of each distinct text are collected under a hash of it. Every row looks
+   them up and rebuilds its own text, so texts are never multiplied by their tokens.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkscrub.functions import normalize_text, qcol, squeeze_repeats
+from sparkscrub.functions.columns import is_flat
 
 MAX_DISTANCE = 2
 _CANDIDATE = r"^[a-z]{3,}$"
@@ -89,32 +90,47 @@ def corrections(tokens: DataFrame, dictionary: DataFrame, max_distance: int = MA
     return best.select("token", F.col("b.word").alias("word"))
 
 
-def correct_texts(texts: DataFrame, dictionary: DataFrame, max_distance: int = MAX_DISTANCE,
-                  longest: int | None = None) -> DataFrame:
-    """(text, corrected) for the distinct non-NULL texts in the ``text`` column."""
-    # Unknown tokens come straight from the rows: only distinct tokens are shuffled.
-    tokens = texts.select(F.explode(F.split(prepare_text(F.col("text")), " ", -1)).alias("token"))
+def text_key(text: Column) -> Column:
+    """A short stand-in for a text when it is shuffled."""
+    return F.unhex(F.sha2(text, 256))
+
+
+def corrections_by_text(texts: DataFrame, dictionary: DataFrame, max_distance: int = MAX_DISTANCE,
+                        longest: int | None = None) -> DataFrame:
+    """(key, fixes): for each distinct text with a misspelt token, its key and a map from such tokens to words.
+
+    Tokens are shuffled with the key of their text, never with the text itself.
+    """
+    split = F.filter(F.split(prepare_text(F.col("text")), " ", -1), lambda t: t.rlike(_CANDIDATE))
+    tokens = texts.select(text_key(F.col("text")).alias("key"), F.explode(F.array_distinct(split)).alias("token"))
     fix = corrections(tokens, dictionary, max_distance, longest)
-    distinct = texts.select("text").where(F.col("text").isNotNull()).distinct()
-    toks = distinct.select("text", F.posexplode(F.split(prepare_text(F.col("text")), " ", -1)).alias("pos", "token"))
-    fixed = (toks.join(fix, "token", "left")
-             .select("text", "pos", F.coalesce(F.col("word"), F.col("token")).alias("token")))
-    return (fixed.groupBy("text")
-            .agg(F.array_sort(F.collect_list(F.struct("pos", "token"))).alias("parts"))
-            .select("text", F.concat_ws(" ", F.col("parts.token")).alias("corrected")))
+    return (tokens.join(fix, "token").groupBy("key")
+            .agg(F.map_from_entries(F.collect_set(F.struct("token", "word"))).alias("fixes")))
 
 
 def correct_spelling(df: DataFrame, columns: Sequence[str], dictionary: DataFrame,
                      max_distance: int = MAX_DISTANCE, longest: int | None = None) -> DataFrame:
-    """Correct each column in place against ``dictionary`` (word, freq). NULL stays NULL."""
+    """Correct each column in place against ``dictionary`` (word, freq). NULL stays NULL.
+
+    Each row looks up the corrections of its text and rebuilds the text itself. Rows without a
+    text get keys that match nothing and differ from row to row, so they spread over all tasks.
+    """
     cols = list(columns)
     if not cols:
         return df
     stacked = df.select(F.explode(F.array(*[qcol(c).cast("string") for c in cols])).alias("text"))
-    fixed = correct_texts(stacked, dictionary, max_distance, longest)
+    found = corrections_by_text(stacked, dictionary, max_distance, longest)
+    spread = F.encode(F.xxhash64(*[qcol(f.name) for f in df.schema.fields if is_flat(f.dataType)]).cast("string"), "UTF-8")
     out = df
     for i, c in enumerate(cols):
-        f = fixed.select(F.col("text").alias(f"__t{i}"), F.col("corrected").alias(f"__c{i}"))
-        out = out.join(f, qcol(c) == F.col(f"__t{i}"), "left")
-    final = {c: F.col(f"__c{i}") for i, c in enumerate(cols)}
+        fixes = found.select(F.col("key").alias(f"__k{i}"), F.col("fixes").alias(f"__f{i}"))
+        out = (out.withColumn(f"__t{i}", F.coalesce(text_key(qcol(c).cast("string")), spread))
+               .join(fixes, F.col(f"__t{i}") == F.col(f"__k{i}"), "left"))
+
+    def rebuilt(c: str, fixes: Column) -> Column:
+        text = prepare_text(qcol(c).cast("string"))
+        return F.when(fixes.isNull(), text).otherwise(F.array_join(
+            F.transform(F.split(text, " ", -1), lambda t: F.coalesce(F.try_element_at(fixes, t), t)), " "))
+
+    final = {c: rebuilt(c, F.col(f"__f{i}")) for i, c in enumerate(cols)}
     return out.select(*[final[c].alias(c) if c in final else qcol(c) for c in df.columns])
