@@ -1,7 +1,8 @@
 """How toxic a text is, on an ordered scale, by cumulative-link regression over its words.
 
 One set of word weights serves all thresholds between grades: the chance that a text lies above
-threshold ``k`` is the logistic function of its weighted words less ``cuts[k]``.
+threshold ``k`` is the logistic function of its weighted words less ``cuts[k]``. Words count by
+their share of the text, so a text isn't more toxic for being longer.
 """
 
 from __future__ import annotations
@@ -29,23 +30,23 @@ class SeverityModel:
     weights: dict[str, float]
     cuts: tuple[float, ...]
 
-    def score(self, counts: Counter) -> float:
-        return sum(self.weights[w] * np.log1p(n) for w, n in counts.items())
+    def score(self, shares: dict[str, float]) -> float:
+        return sum(self.weights[w] * share for w, share in shares.items())
 
     def above(self, score: float) -> list[float]:
         """The chance that a text lies above each threshold."""
         return [1 / (1 + np.exp(min(cut - score, 700))) for cut in self.cuts]
 
 
-def terms(text: str) -> Iterator[str]:
-    """The words of a text in lower case, and the beginnings that inflected forms of a word share."""
-    words = WORD.findall(text.lower())
+def terms(words: list[str]) -> Iterator[str]:
+    """The words themselves, and the beginnings that inflected forms of a word share."""
     return chain(words, [word[:STEM] + "*" for word in words if len(word) > STEM])
 
 
-def term_counts(text: str | None, known: dict[str, object]) -> Counter:
-    """How often each known term occurs in a text."""
-    return Counter(filter(known.__contains__, terms(text))) if text else Counter()
+def term_shares(text: str | None, known: dict[str, object]) -> dict[str, float]:
+    """How often each known term occurs in a hundred words of a text, on a logarithmic scale."""
+    words = WORD.findall(text.lower()) if text else []
+    return {term: float(np.log1p(100 * n / len(words))) for term, n in Counter(filter(known.__contains__, terms(words))).items()}
 
 
 def fit_ordinal(features: np.ndarray, grades: np.ndarray, levels: int, ridge: float = 0.1, rounds: int = 25) -> tuple[np.ndarray, np.ndarray]:
@@ -80,9 +81,9 @@ def train_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """Fit the grades 0 (clean), 1 (toxic) and 2 (severe) on at most ``sample_rows`` labelled texts.
 
     The features are the ``words`` (or beginnings of words) that best tell toxic from clean texts.
-    Labels only say whether a text is toxic; the half of the toxic texts with more of those words is
-    severe. Rows without a label or text aren't used. Without both kinds of label the model finds
-    nothing toxic.
+    Labels only say whether a text is toxic; the half of the toxic texts with the larger share of
+    those words is severe. Rows without a label or text aren't used. Without both kinds of label the
+    model finds nothing toxic.
     """
     known = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     sample = F.broadcast(known.orderBy(F.xxhash64("id"), "id").limit(sample_rows))  # two numbers a row
@@ -94,7 +95,7 @@ def train_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                 batch = whole.slice(start, BATCH_TEXTS)
                 found: dict[int, Counter] = {0: Counter(), 1: Counter()}
                 for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
-                    found[int(label > 0)].update({"", *terms(text)})
+                    found[int(label > 0)].update({"", *terms(WORD.findall(text.lower()))})
                 both = list(found[0].keys() | found[1].keys())
                 yield pa.RecordBatch.from_arrays([pa.array(both, pa.string()), *(pa.array([found[k][w] for w in both], pa.int64()) for k in (0, 1))],
                                                  ["word", "clean", "toxic"])
@@ -112,15 +113,15 @@ def train_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [term_counts(text, names) for text in batch.column("text").to_pylist()]
+            rows = [term_shares(text, names) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("label"), pa.array([[names[w] for w in c] for c in rows], pa.list_(pa.int32())),
-                 pa.array([list(c.values()) for c in rows], pa.list_(pa.int32()))], ["id", "label", "words", "times"])
+                 pa.array([list(c.values()) for c in rows], pa.list_(pa.float64()))], ["id", "label", "words", "shares"])
 
-    rows = texts.mapInArrow(vectors, "id long, label int, words array<int>, times array<int>").orderBy("id").toArrow().to_pylist()
+    rows = texts.mapInArrow(vectors, "id long, label int, words array<int>, shares array<double>").orderBy("id").toArrow().to_pylist()
     features = np.zeros((len(rows), len(names)), np.float32)
     for i, row in enumerate(rows):
-        features[i, row["words"]] = np.log1p(row["times"])
+        features[i, row["words"]] = row["shares"]
     toxic = np.array([row["label"] > 0 for row in rows])
     strength = features.sum(axis=1)
     grades = toxic.astype(int) + (toxic & (strength > np.median(strength[toxic])))
@@ -139,7 +140,7 @@ def score_toxicity(docs: DataFrame, model: SeverityModel, id_col: str = "doc_id"
 
     def graded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chances = [model.above(model.score(term_counts(text.as_py(), model.weights))) if text.is_valid and text.as_py() else [0.0]
+            chances = [model.above(model.score(term_shares(text.as_py(), model.weights))) if text.is_valid and text.as_py() else [0.0]
                        for text in batch.column("text")]
             grades = [sum(c >= 0.5 for c in row) for row in chances]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([g > 0 for g in grades]), pa.array(grades, pa.int32()),
@@ -153,7 +154,7 @@ def remove_toxic(docs: DataFrame, model: SeverityModel, text_col: str = "text")
     """The rows whose text isn't toxic, with all their columns; nothing is shuffled."""
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = [not text.is_valid or model.above(model.score(term_counts(text.as_py(), model.weights)))[0] < 0.5
+            keep = [not text.is_valid or model.above(model.score(term_shares(text.as_py(), model.weights)))[0] < 0.5
                     for text in batch.column(text_col)]
             yield batch.filter(pa.array(keep, pa.bool_()))
 
