@@ -17,7 +17,7 @@ from sparkscrub.llm.groups import settle
 
 WHITE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[^#*$%&|<>]+"
-#: Variance that every group's estimate has at least: smaller spreads of a transformed statistic don't set texts apart.
+#: Variance that each statistic has at least, beside what the ones before it explain: smaller spreads don't set texts apart.
 LEAST_VARIANCE = {"z_words": 1.0, "z_length": 0.02, "z_symbols": 0.22, "z_lines": 0.5, "z_repeats": 0.5}
 CENTRAL_SHARE = 0.75
 BINS_PER_E = 10
@@ -91,8 +91,9 @@ def robust_centres(stats: DataFrame, groups: list[str], names: list[str], steps:
     Each step keeps the share ``CENTRAL_SHARE`` of a group's rows that lie nearest to its last
     estimate and estimates anew from those, which never raises the determinant. Rows are summed
     by bins of their distance, so a group of any size reaches a task as a few hundred sums. The
-    first estimate takes each statistic's median and least variance. The least variances are also
-    added to each estimate, so constant statistics and small groups give no false outliers.
+    first estimate takes each statistic's median and least variance. Later estimates are raised to
+    the least variances where they fall below, so constant statistics and small groups give no
+    false outliers.
 
     Returns the group columns, ``m_i`` and the lower triangle ``w_i_j`` that turns centred
     statistics into independent ones of variance one.
@@ -119,10 +120,10 @@ def robust_centres(stats: DataFrame, groups: list[str], names: list[str], steps:
         for i in p:  # Cholesky factor l of the scatter, row by row, then its inverse w
             for j in range(i + 1):
                 scatter = consistent * (F.col(f"q_{i}_{j}") - F.col("n") * F.col(f"m_{i}") * F.col(f"m_{j}"))
-                value = scatter / F.col("n") + (LEAST_VARIANCE[names[i]] if i == j else 0.0)
+                value = scatter / F.col("n")
                 for k in range(j):
                     value = value - F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
-                now = now.withColumn(f"l_{i}_{j}", F.sqrt(value) if i == j else value / F.col(f"l_{j}_{j}"))
+                now = now.withColumn(f"l_{i}_{j}", F.sqrt(F.greatest(value, F.lit(LEAST_VARIANCE[names[i]]))) if i == j else value / F.col(f"l_{j}_{j}"))
         for i in p:
             for j in range(i + 1):
                 value = F.lit(1.0 if i == j else 0.0)
@@ -146,7 +147,7 @@ def with_distance(stats: DataFrame, centres: DataFrame, groups: list[str], names
 
 
 def reject_outliers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", groups: tuple[str, ...] = ("lang", "source"),
-                    least_words: int = 50, most_repeated: int = 50, clean_loss: float = 1e-9) -> DataFrame:
+                    least_words: int = 50, most_repeated: int = 50, clean_loss: float = 1e-4) -> DataFrame:
     """Judge each text by fixed rules and by its distance from its language and source.
 
     Returns ``id_col``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
