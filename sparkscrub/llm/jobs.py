@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from sparkscrub.jobs.tables import read
 from sparkscrub.llm.binary_codes import similar_vectors
+from sparkscrub.llm.collocations import collocations
+from sparkscrub.llm.digest_runs import exact_groups
 from sparkscrub.llm.fair_mix import fair_mix, times_taken
 from sparkscrub.llm.jaccard_join import jaccard_join
 from sparkscrub.llm.piece_model import read_model
@@ -18,16 +20,6 @@ from sparkscrub.llm.token_counts import count_tokens
 from sparkscrub.llm.toxicity import score_toxicity, train_severity
 from sparkscrub.session import fresh_folder
 
-#: Statistics of whole texts that a query can state; repeated windows are checked in the tests.
-PLAIN_STATISTICS_SQL = r"""
-SELECT doc_id, len(words) AS n_words, length(array_to_string(words, '')) AS word_chars,
-       length(regexp_replace(text, '[^#*$%&|<>]', '', 'g')) AS n_symbols,
-       len(lines) - len(list_distinct(lines)) AS n_dup_lines
-FROM (SELECT doc_id, text, list_filter(string_split_regex(text, '[\x20\x09-\x0D]+'), x -> x <> '') AS words,
-             list_filter(string_split(text, chr(10)), x -> regexp_matches(x, '[^\x20\x09-\x0D]')) AS lines
-      FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents))
-"""
-
 
 def near_equal_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links, component and survivor of every vector, by cosine 0.93 among equal labels."""
@@ -40,16 +32,22 @@ def statistical_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans_of_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and places of the secrets in every document; the words to guess with come from the documents themselves."""
+    """Counts and places of the secrets in every document, and how hard its assigned values are to guess.
+
+    The words to guess with come from the documents themselves.
+    """
     docs = read(spark, folder, "documents")
     found = find_secrets(docs, common_words(docs))
-    base = F.filter("spans", lambda s: s["kind"].isin(*SHAPES))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
 
     def listed(spans: str | Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in SHAPES]
-    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    return found.select("doc_id", *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in SHAPES],
+                        F.sha2(listed(of_kinds(*SHAPES)), 256).alias("base_sha256"), listed("spans").alias("spans"),
+                        F.transform(of_kinds("assign"), lambda s: s["log10_guesses"]).alias("assign_log10_guesses"))
 
 
 def documents_taken_by_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,3 +88,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Expected severity of every document, by a model fitted on the labelled ones."""
     docs = read(spark, folder, "documents")
     return score_toxicity(docs, train_severity(docs, read(spark, folder, "labels")))
+
+
+def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with equal texts, and which of each stays."""
+    return exact_groups(read(spark, folder, "documents"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language that are far more frequent than their parts suggest."""
+    return collocations(read(spark, folder, "documents"))

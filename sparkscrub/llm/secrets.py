@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkscrub.llm.guess_cost import LONGEST_WORD, guess_cost
+from sparkscrub.llm.guess_cost import LONGEST_WORD, guess_cost, suffix_costs
 
 #: Shapes of secrets: pattern, the group whose length counts, and its least length. In order of rank.
 SHAPES = {
@@ -19,7 +19,8 @@ SHAPES = {
 }
 KEYWORDS = re.compile(r"(?i:password|passwd|secret|token|api_?key)", re.ASCII)
 CONTEXT = re.compile(r"(?i:pass(?:word|wd|phrase|code)|pwd|secret|token|(?:api|access|private)[_ -]?key|credentials?|login)[\"']?\x20*[:=]\x20*"
-                     r"[\"']?(?=([^\s\"'<>,;]{6,}))", re.ASCII)
+                     r"[\"']?(?=[^\s\"'<>,;]{6})", re.ASCII)
+VALUE_END = re.compile(r"[\s\"'<>,;]|\Z", re.ASCII)
 WORDS = 10_000
 BATCH_TEXTS = 500
 
@@ -44,13 +45,18 @@ def secret_spans(text: str, ranks: dict[str, int], least_cost: float) -> list[tu
         for m in pattern.finditer(text):
             if m.end(group) - m.start(group) >= least:
                 found.append((m.start(), rank, m.end(), kind, guess_cost(m[group], ranks) if kind == "assign" else None))
-    taken = [(start, end) for start, _, end, kind, _ in found if kind == "assign"]
     if ":" in text or "=" in text:
+        taken = [(start, end) for start, _, end, kind, _ in found if kind == "assign"]
+        place, first, end, costs = 0, 0, 0, []
         for m in CONTEXT.finditer(text):
-            if not any(start < m.end(1) and m.start(1) < end for start, end in taken):
-                cost = guess_cost(m[1], ranks)
-                if cost >= least_cost:
-                    found.append((m.start(1), len(SHAPES), m.end(1), "guess", cost))
+            start = m.end()
+            if start >= end:  # values that overlap have the same end, so one pass scores them all
+                first, end = start, VALUE_END.search(text, start).start()
+                costs = suffix_costs(text[first:end], ranks)
+            while place < len(taken) and taken[place][1] <= start:
+                place += 1
+            if costs[start - first] >= least_cost and (place == len(taken) or taken[place][0] >= end):
+                found.append((start, len(SHAPES), end, "guess", costs[start - first]))
     return [(kind, start, end, cost) for start, _, end, kind, cost in sorted(found, key=lambda f: f[:3])]
 
 
