@@ -21,8 +21,9 @@ KIND[[0x20, 0x09]] = 1
 KIND[[*b".,;:!?", *range(0x0A, 0x0E)]] = 2
 PIECE_END = re.compile(rb"[.,;:!?\x0A-\x0D]")
 CHUNK_BYTES = 4_000_000
-#: Stripes of very common prefixes are spread over so many rows by their next words.
-STRIPE_PARTS = 16
+#: Stripes of prefixes of no word, one word and so on are spread over so many tasks by their next words.
+STRIPE_PARTS = (64, 16, 4, 1)
+MOST_CELLS = 500_000
 #: A sieve never has more bits than this (16 MB). Beyond that it lets more rare phrases through, which are counted and then dropped.
 SIEVE_BITS = 2**27
 #: An odd factor, so that the hash of a phrase depends on the order of its words.
@@ -112,38 +113,58 @@ def next_sieve(texts: DataFrame, sieves: list, least: int) -> np.ndarray:
     return sieve
 
 
+def add_counts(held: dict, lang: str, words: Words, known: list[np.ndarray]) -> int:
+    """Add a chunk to the stripes ``{(lang, words in the prefix, prefix): {next word: n}}``; returns the number of counts added."""
+    phrases, prefixes, added = {}, None, 0
+    for size, (hashes, hopeful) in enumerate(windows(words, known), 1):
+        if size <= len(known):
+            hopeful = hopeful & passes(known[size - 1], hashes)
+        places = np.flatnonzero(hopeful)
+        distinct, first, counts = np.unique(hashes[places], return_index=True, return_counts=True)
+        if size == 1:
+            root = held.setdefault((lang, 0, ""), {})
+            root[""] = root.get("", 0) + len(hashes) - len(places)
+        longer = {}
+        for hashed, i, n in zip(distinct.tolist(), places[first].tolist(), counts.tolist()):
+            prefix, word = phrases[int(prefixes[i])] if size > 1 else "", words[i + size - 1].decode()
+            longer[hashed] = f"{prefix} {word}" if size > 1 else word
+            stripe = held.setdefault((lang, size - 1, prefix), {})
+            stripe[word] = stripe.get(word, 0) + n
+        phrases, prefixes, added = longer, hashes, added + len(distinct)
+    return added
+
+
 def stripes(texts: DataFrame, sieves: list) -> DataFrame:
-    """``lang, prefix, part, next, n``: how often each word follows each prefix, as one array for each chunk of text.
+    """``lang, prefix, part, next, n``: how often each word follows each prefix in the texts of a task, as arrays.
 
     The prefixes are the empty one and all phrases that may be frequent. The stripe of the empty one
     counts all words, those that can't be frequent together under ``''``.
     """
     def striped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = [s.value for s in sieves]
+        held, cells = {}, 0
         for batch in batches:
             for lang, words in chunks(batch):
-                yield rows(lang, words, known)
-
-    def rows(lang: str, words: Words, known: list[np.ndarray]) -> pa.RecordBatch:
-        cells: dict[tuple[str, int], list[tuple[str, int]]] = {}
-        phrases, prefixes = {}, None
-        for size, (hashes, hopeful) in enumerate(windows(words, known), 1):
-            if size <= len(known):
-                hopeful = hopeful & passes(known[size - 1], hashes)
-            places = np.flatnonzero(hopeful)
-            distinct, first, counts = np.unique(hashes[places], return_index=True, return_counts=True)
-            if size == 1:
-                cells["", 0] = [("", len(hashes) - len(places))]
-            longer = {}
-            for hashed, i, n in zip(distinct.tolist(), places[first].tolist(), counts.tolist()):
-                prefix, word = phrases[int(prefixes[i])] if size > 1 else "", words[i + size - 1].decode()
-                longer[hashed] = f"{prefix} {word}" if size > 1 else word
-                cells.setdefault((prefix, crc32(word.encode()) % STRIPE_PARTS), []).append((word, n))
-            phrases, prefixes = longer, hashes
-        prefix, part = zip(*cells)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(cells)), pa.array(prefix), pa.array(part, pa.int32()), pa.array([[w for w, _ in c] for c in cells.values()]),
-             pa.array([[n for _, n in c] for c in cells.values()])], ["lang", "prefix", "part", "next", "n"])
+                cells += add_counts(held, lang, words, known)
+                if cells > MOST_CELLS and (cells := sum(map(len, held.values()))) > MOST_CELLS:
+                    yield from rows(held)
+                    held, cells = {}, 0
+        yield from rows(held)
+
+    def rows(held: dict) -> Iterator[pa.RecordBatch]:
+        parts: dict[tuple, tuple[list[str], list[int]]] = {}
+        for (lang, size, prefix), stripe in held.items():
+            spread = STRIPE_PARTS[min(size, len(STRIPE_PARTS) - 1)]
+            for word, n in stripe.items():
+                after, ns = parts.setdefault((lang, prefix, crc32(word.encode()) % spread if spread > 1 else 0), ([], []))
+                after.append(word)
+                ns.append(n)
+        keys = list(parts)
+        for i in range(0, len(keys), 10_000):
+            some = keys[i:i + 10_000]
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(c, t) for c, t in zip(zip(*some), (pa.string(), pa.string(), pa.int32()))), pa.array([parts[k][0] for k in some], pa.list_(pa.string())),
+                 pa.array([parts[k][1] for k in some], pa.list_(pa.int64()))], ["lang", "prefix", "part", "next", "n"])
 
     return texts.mapInArrow(striped, "lang string, prefix string, part int, next array<string>, n array<long>")
 
