@@ -17,7 +17,7 @@ from sparkscrub.operators import (
     url_groups, widen_integers,
 )
 from sparkscrub.operators.columns import flagged_names
-from sparkscrub.operators.model_impute import model_impute_categorical, model_impute_numeric
+from sparkscrub.operators.model_impute import impute_labels, impute_numbers, model_impute
 from sparkscrub.operators.profile import detect_datetime_columns
 from sparkscrub.operators.spelling import correct_spelling
 from sparkscrub.plans import (
@@ -97,27 +97,32 @@ def impute_mean_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_clean_areas(df: DataFrame) -> DataFrame:
-    return df.withColumn("__land", clean_number(F.col("land_square_feet"))).withColumn("__gross", clean_number(F.col("gross_square_feet")))
+    return df.withColumns({c: clean_number(F.col(c)) for c in ("land_square_feet", "gross_square_feet")})
 
 
-PREDICTOR_NUMBERS = ["residential_units", "commercial_units", "total_units", "year_built", "assessed_value", "__land", "__gross"]
-PREDICTOR_CATEGORIES = ["borough", "neighborhood", "building_class_category"]
+#: Columns that may tell a missing label, beside the other labels to fill.
+TELLING_COLUMNS = ["borough", "neighborhood", "building_class_category"]
 
 
 def model_impute_tax_class(spark: SparkSession, folder: str) -> DataFrame:
-    """Missing tax_class predicted by a classifier trained on the rows where it is known."""
-    df = _with_clean_areas(sales(spark, folder))
-    out = model_impute_categorical(df, "tax_class", PREDICTOR_NUMBERS, PREDICTOR_CATEGORIES)
-    return out.select(KEY, "tax_class")
+    """Missing tax_class predicted from the columns that tell it best where it is known."""
+    df = sales(spark, folder).select(KEY, "tax_class", "is_condo", "zip_code", *TELLING_COLUMNS)
+    return impute_labels(df, ["tax_class"], ["is_condo", "zip_code", *TELLING_COLUMNS]).select(KEY, "tax_class")
 
 
 def model_impute_gross_area(spark: SparkSession, folder: str) -> DataFrame:
-    """Missing gross area predicted by a regression on land area per building class."""
-    df = _with_clean_areas(sales(spark, folder))
-    numbers = ["residential_units", "commercial_units", "total_units", "year_built", "__land"]
-    out = model_impute_numeric(df, "gross_square_feet", numbers, ["building_class_category", "borough"],
-                               target_value=F.col("__gross"), interact_with="__land")
-    return out.select(KEY, "gross_square_feet")
+    """Missing gross area predicted by a regression on land area and units for each building class."""
+    others = ["residential_units", "commercial_units", "total_units", "year_built", "land_square_feet"]
+    df = _with_clean_areas(sales(spark, folder)).select(KEY, "gross_square_feet", "building_class_category", *others)
+    return impute_numbers(df, ["gross_square_feet"], others, ["building_class_category"]).select(KEY, "gross_square_feet")
+
+
+def model_impute_all_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Every gap in the labels and numbers of a sale filled by models, in one call."""
+    labels = ["tax_class", "zip_code", "is_condo"]
+    numbers = ["residential_units", "commercial_units", "total_units", "year_built", "assessed_value", "land_square_feet", "gross_square_feet"]
+    df = _with_clean_areas(sales(spark, folder)).select(KEY, *labels, *numbers, *TELLING_COLUMNS)
+    return model_impute(df, labels, numbers, TELLING_COLUMNS, ["building_class_category"]).select(KEY, *labels, *numbers)
 
 
 def number_rows_sales(spark: SparkSession, folder: str) -> DataFrame:

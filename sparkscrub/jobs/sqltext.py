@@ -69,10 +69,6 @@ def union(parts: list[str]) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-def select_list(columns: list[tuple[str, str]], drop: tuple[str, ...] = ()) -> str:
-    return ", ".join(c for c, _ in columns if c not in drop)
-
-
 def boxcox_sql(source: str, key: str, column: str, cast: str = "DOUBLE") -> tuple[str, str]:
     """CTEs choosing the Box-Cox power of ``column`` on the grid -2, -1.75, ..., 5 (shift
     first when the minimum is zero or below), and the expression of the transformed value."""

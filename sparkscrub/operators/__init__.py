@@ -6,7 +6,7 @@ from sparkscrub.operators.columns import (
 )
 from sparkscrub.operators.dates import normalize_datetimes, split_datetime, split_timestamps
 from sparkscrub.operators.encode import encode_categories, index_with_labels
-from sparkscrub.operators.impute import column_means, column_modes, impute_categories, impute_mean, label_counts, ranked_labels
+from sparkscrub.operators.impute import column_means, column_modes, impute_categories, impute_mean, label_counts
 from sparkscrub.operators.profile import (
     approx_distinct_profile, approx_top_labels, classify_columns, profile_columns, sample_skew_profile, constant_flags, detect_datetime_columns, detect_dirty_numeric,
     detect_numeric_strings, detect_skewed_columns, detect_url_columns, profile_constant, profile_missing,

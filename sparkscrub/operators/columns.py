@@ -103,7 +103,3 @@ def prepare_label(df: DataFrame, label: str, key: Sequence[str] = ()) -> tuple[D
     skip = {label, *key}
     features = [c for c in df.columns if c not in skip]
     return _replace(df, {label: parse_number(F.trim(qcol(label).cast("string")))}), features
-
-
-def string_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if is_string(f.dataType)]

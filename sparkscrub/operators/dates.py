@@ -56,7 +56,3 @@ def split_timestamps(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     """The same seven parts for columns already typed as date or timestamp (all by default)."""
     cols = [f.name for f in df.schema.fields if is_temporal(f.dataType)] if columns is None else list(columns)
     return split_datetime(df, cols)
-
-
-def text_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if is_string(f.dataType)]

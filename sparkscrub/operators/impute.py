@@ -45,35 +45,6 @@ def label_counts(df: DataFrame, columns: Sequence[str], tokens: Sequence[str] |
             .groupBy("column_name", "label").count())
 
 
-def ranked_labels(df: DataFrame, columns: Sequence[str], max_labels: int | None = None,
-                  tokens: Sequence[str] | None = DEFAULT_MISSING_TOKENS) -> dict[str, list[str]]:
-    """Labels per column ordered by count descending, then label ascending.
-
-    With ``max_labels`` only the most frequent labels are kept; Spark pushes that
-    per-column limit below the shuffle, so only the kept labels reach the driver.
-    """
-    if not columns:
-        return {}
-    return ranked_from_counts(label_counts(df, columns, tokens), columns, max_labels)
-
-
-def ranked_from_counts(counts: DataFrame, columns: Sequence[str], max_labels: int | None = None) -> dict[str, list[str]]:
-    """Label lists from (column_name, label, count) rows, most frequent first."""
-    counts = counts.where(F.col("column_name").isin(*columns))
-    if max_labels is not None:
-        from pyspark.sql import Window
-
-        w = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("label"))
-        counts = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= max_labels)
-    # The kept labels are few per column; they are ordered here rather than by a global sort.
-    # Python orders strings by code point, as Spark orders UTF-8 text.
-    rows = sorted(((r["column_name"], -r["count"], r["label"]) for r in counts.collect()))
-    out: dict[str, list[str]] = {c: [] for c in columns}
-    for name, _, label in rows:
-        out[name].append(label)
-    return out
-
-
 def column_modes(df: DataFrame, columns: Sequence[str], tokens: Sequence[str] | None = DEFAULT_MISSING_TOKENS) -> dict[str, str | None]:
     """Most frequent non-missing value of each column; ties go to the smallest text."""
     if not columns:
