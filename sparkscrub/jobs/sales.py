@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkscrub.functions import DEFAULT_MISSING_TOKENS, clean_number, qcol
+from sparkscrub.functions import DEFAULT_MISSING_TOKENS, clean_number, parse_datetime, qcol
 from sparkscrub.functions.columns import is_flat, is_numeric, is_string
 from sparkscrub.jobs import sqltext as _q
 from sparkscrub.jobs.tables import read
@@ -17,8 +17,9 @@ from sparkscrub.operators import (
     url_groups, widen_integers,
 )
 from sparkscrub.operators.columns import flagged_names
+from sparkscrub.operators.encode import encode_categories
 from sparkscrub.operators.model_impute import impute_labels, impute_numbers, model_impute
-from sparkscrub.operators.profile import detect_datetime_columns
+from sparkscrub.operators.profile import detect_datetime_columns, unreadable_values
 from sparkscrub.operators.spelling import correct_spelling
 from sparkscrub.plans import (
     AutoPrepare, CategoryEncoder, ConstantColumnDropper, DateSplitter, MeanImputer, MissingTokens, NumberCaster, ShiftLog,
@@ -125,6 +126,17 @@ def model_impute_all_sales(spark: SparkSession, folder: str) -> DataFrame:
     return model_impute(df, labels, numbers, TELLING_COLUMNS, ["building_class_category"]).select(KEY, *labels, *numbers)
 
 
+def encode_high_cardinality_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """A code for every parcel_ref and address, however many there are."""
+    return encode_categories(sales(spark, folder).select(KEY, "parcel_ref", "address"), ["parcel_ref", "address"])
+
+
+def unreadable_values_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts of prices, areas and dates that give no number or date, and how often each occurs."""
+    readers = {c: clean_number for c in ("sale_price", "land_square_feet", "gross_square_feet")}
+    return unreadable_values(sales(spark, folder), {**readers, "sale_date": parse_datetime})
+
+
 def number_rows_sales(spark: SparkSession, folder: str) -> DataFrame:
     keys = [KEY, "received_at", "source_file"]
     return number_rows(sales(spark, folder).select(*keys), keys)
@@ -245,8 +257,9 @@ def approx_distinct_profile_sales(spark: SparkSession, folder: str) -> DataFrame
 
 
 # In these sales records a bare dash, with or without a currency sign, means "no
-# consideration": it is read as a missing value, so prices become a numeric feature.
-SALES_MISSING_TOKENS = [*DEFAULT_MISSING_TOKENS, "-", "$ -", "$-"]
+# consideration", and an empty area is an unknown one: both are read as missing values,
+# so prices and areas become numeric features.
+SALES_MISSING_TOKENS = [*DEFAULT_MISSING_TOKENS, "", "-", "$ -", "$-"]
 
 
 def full_recipe(df: DataFrame):
@@ -385,6 +398,13 @@ ROW_NUMBERS_SQL = (
     "row_number() OVER (ORDER BY sale_id, received_at, source_file) AS row_number FROM property_sales"
 )
 
+PARCEL_AND_ADDRESS_CODES_SQL = (
+    "WITH " + ", ".join(f"{c}_codes AS (SELECT {c}, row_number() OVER (ORDER BY count(*) DESC, {c}) - 1 AS code FROM property_sales "
+                        f"WHERE {c} IS NOT NULL GROUP BY {c})" for c in ("parcel_ref", "address"))
+    + " SELECT sale_id, " + ", ".join(f"CAST(coalesce({c}_codes.code, (SELECT count(*) FROM {c}_codes)) AS DOUBLE) AS {c}_index" for c in ("parcel_ref", "address"))
+    + " FROM property_sales LEFT JOIN parcel_ref_codes USING (parcel_ref) LEFT JOIN address_codes USING (address)"
+)
+
 CHUNKED_ROWS_SQL = (
     "SELECT sale_id, received_at, source_file, row_number, (row_number - 1) // 100 AS chunk FROM ("
     + ROW_NUMBERS_SQL + ")"

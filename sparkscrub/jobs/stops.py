@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkscrub.functions import normalize_id, qcol
+from sparkscrub.functions import clean_number, normalize_id, qcol
 from sparkscrub.jobs import sqltext as _q
 from sparkscrub.jobs.tables import read, table_path
 from sparkscrub.operators import (
@@ -13,6 +13,7 @@ from sparkscrub.operators import (
     drop_sparse_columns, encode_categories, head_sample, id_variant_groups, impute_categories, normalize_ids,
     normalize_missing, profile_columns, profile_constant, reduce_skew, sample_skew_profile, split_timestamps,
 )
+from sparkscrub.operators.history import trailing_sums
 from sparkscrub.operators.spelling import correct_spelling, learn_dictionary
 from sparkscrub.plans import AutoPrepare, CategoryEncoder, DateSplitter, MissingTokens, ModeImputer, chain_steps, recipe_report
 from sparkscrub.session import fresh_folder
@@ -155,6 +156,15 @@ def officer_keys(df: DataFrame) -> DataFrame:
     return df.select(KEY, normalize_id(qcol("officer_ref")).alias("officer_key"))
 
 
+def recent_officer_fines_stops(spark: SparkSession, folder: str) -> DataFrame:
+    """How many stops each officer had in the 30 days before each stop, and their mean fine."""
+    df = read(spark, folder, "traffic_stops").select("stop_id", normalize_id(F.col("officer_ref")).alias("officer_key"), "received_at",
+                                                     clean_number(F.col("fine_amount")).alias("fine"))
+    recent = trailing_sums(df, "officer_key", "received_at", "fine")
+    return recent.select("stop_id", "officer_key", F.col("recent_rows").alias("recent_stops"),
+                         F.when(F.col("recent_values") > 0, F.col("recent_sum") / F.col("recent_values")).alias("recent_fine"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 
@@ -264,3 +274,10 @@ DESKEWED_LATITUDE_SQL = (
 # are at least 30% missing.
 WITHOUT_CONSTANT_COLUMNS_SQL = "SELECT * EXCLUDE (agency, fatal) FROM traffic_stops"
 WITHOUT_USELESS_COLUMNS_SQL = "SELECT * EXCLUDE (agency, fatal, article, speed_recorded) FROM traffic_stops"
+
+RECENT_OFFICER_FINES_SQL = f"""
+WITH s AS (SELECT stop_id, {_q.normalized_id('officer_ref')} AS officer_key, received_at, {_q.clean_number('fine_amount')} AS fine FROM traffic_stops)
+SELECT s.stop_id, s.officer_key, CASE WHEN s.officer_key IS NOT NULL THEN count(p.stop_id) END AS recent_stops, avg(p.fine) AS recent_fine
+FROM s LEFT JOIN s p ON s.officer_key = p.officer_key AND p.received_at < s.received_at AND p.received_at >= s.received_at - INTERVAL 720 HOUR
+GROUP BY s.stop_id, s.officer_key
+"""

@@ -43,6 +43,21 @@ def fit_labels(counts: DataFrame, columns: Sequence[str], location: str) -> dict
     return {"table": location, "sizes": {c: sizes.get(i, 0) for i, c in enumerate(columns, 1)}}
 
 
+def extend_labels(fitted: dict, counts: DataFrame, location: str) -> dict:
+    """Codes for the labels in ``counts`` that have none yet, in a new table at ``location``; no code changes.
+
+    New labels follow the known ones, the most frequent first.
+    """
+    known = label_table(counts.sparkSession, fitted["table"])
+    place = F.array_position(F.array(*map(F.lit, fitted["sizes"])), F.col("column_name")).cast("int")
+    unknown = counts.withColumn("place", place).join(known.select("place", "label"), ["place", "label"], "left_anti")
+    first = F.element_at(F.array(*[F.lit(float(n)) for n in fitted["sizes"].values()]), F.col("place"))
+    added = rank_labels(unknown).withColumn("place", place).select("label", (F.col("code") + first).alias("code"), "place")
+    known.unionByName(added).write.partitionBy("place").parquet(location)
+    sizes = {r["place"]: r["n"] for r in label_table(counts.sparkSession, location).groupBy("place").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {**fitted, "table": location, "sizes": {c: sizes.get(i, 0) for i, c in enumerate(fitted["sizes"], 1)}}
+
+
 def label_table(spark, location: str) -> DataFrame:
     return spark.read.schema(LABEL_SCHEMA).parquet(location)
 

@@ -17,6 +17,12 @@ def column_means(df: DataFrame, columns: Sequence[str]) -> dict[str, float | Non
     return {c: r[f"m{i}"] for i, c in enumerate(columns)}
 
 
+def column_moments(df: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
+    """Mean, number and minimum of the observed values of each column, in one aggregate."""
+    r = one_row(df, {f"{f}{i}": getattr(F, f)(observed(df, c)) for i, c in enumerate(columns) for f in ("avg", "count", "min")})
+    return {c: {"mean": r[f"avg{i}"], "count": r[f"count{i}"], "min": r[f"min{i}"]} for i, c in enumerate(columns)}
+
+
 def impute_mean(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Widen to double and fill NULL and NaN with the column mean (never truncated).
 

@@ -10,7 +10,7 @@ collected to the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from sparkscrub.functions import (
     qcol,
 )
 from sparkscrub.functions.columns import is_flat, is_floating, is_numeric, is_string, is_temporal, role_of_type
+from sparkscrub.operators.impute import label_counts
 
 
 def _select_columns(df: DataFrame, columns: Sequence[str] | None, keep) -> list[tuple[str, T.DataType]]:
@@ -440,3 +441,18 @@ def sample_skew_profile(df: DataFrame, columns: Sequence[str] | None = None, sam
     return out.select("column_name", "sample_rows", "observed", "skewness", "distinct_estimate",
                       flagged.alias("flagged"), method.alias("method"),
                       F.lit(fraction).alias("sample_fraction"))
+
+
+def unreadable_values(df: DataFrame, readers: dict[str, Callable[[Column], Column]], tokens: Sequence[str] = DEFAULT_MISSING_TOKENS) -> DataFrame:
+    """``column_name, raw_value, row_count, lost_share``: texts that are not missing but that a column's reader can't read.
+
+    ``readers`` maps columns to functions that give NULL for what they can't read. Each distinct text is
+    read once. ``lost_share`` is the text's share of the column's cells that are not missing.
+    """
+    counts = label_counts(df, list(readers), tokens)
+    read = F.lit(False)
+    for c, reader in readers.items():
+        read = F.when(F.col("column_name") == c, reader(F.col("label")).isNotNull()).otherwise(read)
+    present = counts.groupBy("column_name").agg(F.sum("count").alias("present"))
+    return (counts.where(~read).join(F.broadcast(present), "column_name")  # one row for each column
+            .select("column_name", F.col("label").alias("raw_value"), F.col("count").alias("row_count"), (F.col("count") / F.col("present")).alias("lost_share")))

@@ -14,7 +14,7 @@ bounded label lists:
 3. One grouped count over the category columns gives both the modes and the
    frequency ranks used for encoding.
 
-The result is a ``PipelineModel``: normalise tokens, drop sparse and constant columns,
+The result is a ``PipelineModel``: turn nested columns into numbers, normalise tokens, drop sparse and constant columns,
 split dates, clean web addresses, cast numbers, fill with means, de-skew, fill
 categories with modes, encode them, and select set-aside columns, numbers, date parts
 and codes in that order. Every statistic is frozen; applying it runs no job.
@@ -35,13 +35,18 @@ from sparkscrub.operators.encode import fit_labels, most_frequent
 from sparkscrub.operators.impute import label_counts
 from sparkscrub.operators.profile import distinct_text
 from sparkscrub.operators.skew import boxcox_lambdas, exact_distinct, numeric_summary, shift_for
+from sparkscrub.plans.estimators import NestedFeatures
 from sparkscrub.plans.stages import (
-    ConfigEstimator, DropModel, EncodeModel, MeanFillModel, ModeFillModel, NullTokensModel, NumberCastModel, SelectModel,
+    ConfigEstimator, DropModel, EncodeModel, MeanFillModel, ModeFillModel, NestedModel, NullTokensModel, NumberCastModel, SelectModel,
     SkewModel, SplitDatesModel, UrlKeyModel,
 )
 from sparkscrub.session import fresh_folder
 
 
+#: Columns of numbers that a list of texts becomes.
+LIST_COUNTERS = 8
+
+
 class AutoPrepare(ConfigEstimator):
     """Profile, decide and fit a full preparation recipe in a few passes.
 
@@ -76,7 +81,9 @@ class AutoPrepare(ConfigEstimator):
         clean = [c for c in by_role["numerical"] if is_string(types[c])]
         cats = [c for c in work if roles[c] in ("url", "categorical")]
 
+        nested = NestedFeatures(columns=others, hashed=LIST_COUNTERS).fit(df) if others else NestedModel({})
         stages = [
+            nested,
             NullTokensModel({"columns": [c for c in work if is_string(types[c]) or is_floating(types[c])], "tokens": tokens}),
             DropModel({"columns": by_role["sparse"] + by_role["constant"] + others,
                        "reasons": {**{c: "sparse" for c in by_role["sparse"]}, **{c: "constant" for c in by_role["constant"]},
@@ -89,7 +96,7 @@ class AutoPrepare(ConfigEstimator):
 
         numbers = [c for c in work if roles[c] == "numerical"]
         means, steps = self._numeric_pass(staged, numbers, cfg)
-        stages.append(MeanFillModel({"means": means}))
+        stages.append(MeanFillModel.of(means))
         stages.append(SkewModel({"steps": steps}))
 
         labels = fit_labels(label_counts(staged, cats, tokens), cats, fresh_folder(df.sparkSession, "labels")) if cats else {"sizes": {}}
@@ -98,8 +105,8 @@ class AutoPrepare(ConfigEstimator):
         stages.append(EncodeModel(labels))
 
         parts = [f"{c}_{s}" for c in by_role["datetime"] for s in DATE_PART_SUFFIXES]
-        final = keep + ([label] if label else []) + numbers + parts + [f"{c}_index" for c in cats]
-        ledger = self._ledger(df, roles, keep, label, others, means, steps, labels["sizes"], cfg)
+        final = keep + ([label] if label else []) + numbers + sum(nested.outputs().values(), []) + parts + [f"{c}_index" for c in cats]
+        ledger = self._ledger(df, roles, keep, label, others, nested.outputs(), means, steps, labels["sizes"], cfg)
         stages.append(SelectModel({"columns": final, "ledger": ledger}))
         return PipelineModel(stages)
 
@@ -156,7 +163,7 @@ class AutoPrepare(ConfigEstimator):
         near = [c for c in skewed if summary[c]["approx_distinct"] <= 4 * limit]
         distinct = {c: summary[c]["approx_distinct"] for c in skewed}
         distinct.update(exact_distinct(staged, near))
-        means = {c: summary[c]["mean"] for c in numbers}
+        means = {c: summary[c] for c in numbers}
         steps = {}
         for c in skewed:
             if distinct[c] <= limit:
@@ -173,7 +180,7 @@ class AutoPrepare(ConfigEstimator):
         return means, steps
 
     @staticmethod
-    def _ledger(df, roles, keep, label, others, means, steps, labels, cfg) -> list[dict]:
+    def _ledger(df, roles, keep, label, others, nested, means, steps, labels, cfg) -> list[dict]:
         rows = []
         for c in df.columns:
             if c in keep:
@@ -181,7 +188,8 @@ class AutoPrepare(ConfigEstimator):
             elif c == label:
                 rows.append({"column_name": c, "role": "label", "action": "to_double", "output_column": c, "fitted_value": None})
             elif c in others:
-                rows.append({"column_name": c, "role": "other", "action": "drop", "output_column": None, "fitted_value": None})
+                rows.append({"column_name": c, "role": "other", "action": "nested_features" if c in nested else "drop",
+                             "output_column": ",".join(nested[c]) if c in nested else None, "fitted_value": None})
             else:
                 role = roles[c]
                 if role in ("sparse", "constant"):
@@ -194,7 +202,7 @@ class AutoPrepare(ConfigEstimator):
                     if c in steps and steps[c]["method"] != "none":
                         acts.append(steps[c]["method"])
                     rows.append({"column_name": c, "role": role, "action": ",".join(acts), "output_column": c,
-                                 "fitted_value": means.get(c)})
+                                 "fitted_value": means[c]["mean"]})
                 else:
                     acts = (["clean_url"] if role == "url" else []) + (["fill_mode"] if cfg["fill_categories"] else []) + ["encode"]
                     rows.append({"column_name": c, "role": role, "action": ",".join(acts), "output_column": f"{c}_index",

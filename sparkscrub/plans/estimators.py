@@ -12,13 +12,13 @@ from sparkscrub.functions.columns import is_floating, is_numeric, is_string, is_
 from sparkscrub.functions.dates import TIME_OF_DAY
 from sparkscrub.operators.columns import flagged_names
 from sparkscrub.operators.encode import fit_labels
-from sparkscrub.operators.impute import column_means, column_modes, label_counts
+from sparkscrub.operators.impute import column_means, column_modes, column_moments, label_counts
 from sparkscrub.operators.profile import (
     constant_flags, detect_datetime_columns, detect_dirty_numeric, detect_skewed_columns, detect_url_columns, profile_missing,
 )
 from sparkscrub.operators.skew import fit_skew, minimums, shift_for
 from sparkscrub.plans.stages import (
-    ConfigEstimator, DropModel, EncodeModel, MeanFillModel, ModeFillModel, NullTokensModel, NumberCastModel, SkewModel,
+    ConfigEstimator, DropModel, EncodeModel, MeanFillModel, ModeFillModel, NestedModel, NullTokensModel, NumberCastModel, SkewModel,
     SplitDatesModel, UrlKeyModel,
 )
 from sparkscrub.session import fresh_folder
@@ -111,8 +111,37 @@ class MeanImputer(ConfigEstimator):
     defaults = {"columns": None}
 
     def _fit(self, df: DataFrame) -> MeanFillModel:
-        cols = _chosen(df, self.getConfig(), is_numeric)
-        return MeanFillModel({"means": column_means(df, cols)})
+        return MeanFillModel.of(column_moments(df, _chosen(df, self.getConfig(), is_numeric)))
+
+
+class NestedFeatures(ConfigEstimator):
+    """Turn nested columns into numbers: fields of structs, and a flag for each distinct text in lists.
+
+    Which columns are nested is read from the table itself. The means of the fields and the lists of
+    texts are frozen; later texts that are in no list are only counted. With ``hashed``, texts are dealt to
+    so many counters by a hash instead, which suits lists of any number of different texts.
+    """
+
+    defaults = {"columns": None, "hashed": 0}
+
+    def _fit(self, df: DataFrame) -> NestedModel:
+        fields, lists = {}, []
+        for c in _chosen(df, self.getConfig(), lambda dt: dt.typeName() in ("struct", "array")):
+            kind = df.schema[c].dataType
+            if kind.typeName() == "struct":
+                fields |= {f"{c}_{f.name}": [c, f.name] for f in kind.fields if is_numeric(f.dataType)}
+            elif is_string(kind.elementType):
+                lists.append(c)
+        means = column_means(df.select(*[qcol(c)[f].alias(name) for name, (c, f) in fields.items()]), list(fields)) if fields else {}
+        hashed = self.getConfig()["hashed"]
+        texts = {c: [] for c in lists if not hashed}
+        if texts:
+            cells = F.array(*[F.struct(F.lit(c).alias("name"), qcol(c).alias("texts")) for c in lists])
+            found = df.select(F.inline(cells)).select("name", F.explode("texts").alias("text")).where("text is not null").distinct()
+            for row in found.collect():
+                texts[row["name"]].append(row["text"])
+        return NestedModel({"fields": fields, "means": means, "texts": {c: sorted(t) for c, t in texts.items()},
+                            "hashed": {c: hashed for c in lists if hashed}})
 
 
 class SkewReducer(ConfigEstimator):

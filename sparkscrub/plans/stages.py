@@ -11,15 +11,19 @@ from __future__ import annotations
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkscrub.functions import (
     DEFAULT_MISSING_TOKENS, clean_number, clean_url, is_missing, null_if_missing, parse_number, qcol,
 )
 from sparkscrub.operators.dates import split_datetime
-from sparkscrub.operators.encode import index_with_labels
+from sparkscrub.operators.encode import extend_labels, index_with_labels, label_table
+from sparkscrub.operators.impute import column_moments, label_counts
 from sparkscrub.operators.skew import observed, skew_expression
+from sparkscrub.session import fresh_folder
+
+VALUES_SCHEMA = "column_name string, label string, value double"
 
 
 class _HasState(Params):
@@ -42,6 +46,14 @@ class StateModel(Model, _HasState, DefaultParamsReadable, DefaultParamsWritable)
         """(column_name, role, action, output_column, fitted_value) for each treated column."""
         return []
 
+    def refreshed(self, df: DataFrame) -> "StateModel":
+        """This stage brought up to date with a later batch; stages that keep nothing to merge stay as they are."""
+        return self
+
+    def fitted_values(self, spark: SparkSession) -> DataFrame | None:
+        """``column_name, label, value`` of what the stage learned from the data, if that is a table."""
+        return None
+
     def _replace(self, df: DataFrame, new: dict) -> DataFrame:
         return df.select(*[new[c].alias(c) if c in new else qcol(c) for c in df.columns])
 
@@ -135,7 +147,33 @@ class NumberCastModel(StateModel):
 
 
 class MeanFillModel(StateModel):
-    """Casts to double and fills NULL and NaN with the fitted mean."""
+    """Casts to double and fills NULL and NaN with the fitted mean.
+
+    How many values a mean comes from is kept too, so that later batches can be merged into it.
+    """
+
+    @classmethod
+    def of(cls, moments: dict[str, dict]) -> "MeanFillModel":
+        return cls({"means": {c: m["mean"] for c, m in moments.items()}, "counts": {c: m["count"] for c, m in moments.items()},
+                    "lowest": {c: m["min"] for c, m in moments.items()}})
+
+    def refreshed(self, df: DataFrame) -> "MeanFillModel":
+        state = self.getState()
+        if "counts" not in state:
+            raise ValueError("the recipe was saved without the number of values behind its means, so it can't be refreshed")
+        merged = {}
+        for c, new in column_moments(df, [c for c in state["means"] if c in df.columns]).items():
+            old = {"mean": state["means"][c], "count": state["counts"][c] or 0, "min": state["lowest"][c]}
+            both = [m for m in (old, new) if m["count"]]
+            count = sum(m["count"] for m in both)
+            merged[c] = {"mean": sum(m["mean"] * (m["count"] / count) for m in both) if both else None, "count": count,
+                         "min": min((m["min"] for m in both), default=None)}
+        model = MeanFillModel.of(merged)
+        return MeanFillModel({k: {**state[k], **model.getState()[k]} for k in ("means", "counts", "lowest")})
+
+    def fitted_values(self, spark: SparkSession) -> DataFrame:
+        rows = [(c, "", None if m is None else float(m)) for c, m in self.getState().get("means", {}).items()]
+        return spark.createDataFrame(rows, VALUES_SCHEMA)
 
     def _transform(self, df: DataFrame) -> DataFrame:
         means = self.getState().get("means", {})
@@ -187,6 +225,18 @@ class EncodeModel(StateModel):
     Every label of the training data has its code, in a Parquet table that is saved with the recipe.
     """
 
+    def refreshed(self, df: DataFrame) -> "EncodeModel":
+        state = self.getState()
+        columns = [c for c in state.get("sizes", {}) if c in df.columns]
+        return EncodeModel(extend_labels(state, label_counts(df, columns, tokens=None), fresh_folder(df.sparkSession, "labels"))) if columns else self
+
+    def fitted_values(self, spark: SparkSession) -> DataFrame | None:
+        state = self.getState()
+        if not state.get("sizes"):
+            return None
+        name = F.element_at(F.array(*map(F.lit, state["sizes"])), F.col("place"))
+        return label_table(spark, state["table"]).select(name.alias("column_name"), "label", F.col("code").alias("value"))
+
     def _transform(self, df: DataFrame) -> DataFrame:
         state = self.getState()
         return index_with_labels(df, state, drop_source=not state.get("keep_source", False)) if state.get("sizes") else df
@@ -195,6 +245,51 @@ class EncodeModel(StateModel):
         return [(c, "categorical", "encode", f"{c}_index", float(n)) for c, n in self.getState().get("sizes", {}).items()]
 
 
+def _flags(held: Column, known: Column) -> Column:
+    """For each known text, 1 if a list holds it, else 0."""
+    return F.transform(known, lambda text: F.array_contains(held, text).cast("int"))
+
+
+def _hashed_to(held: Column, place: int, places: int) -> Column:
+    """How many distinct texts of a list are hashed to ``place``."""
+    return F.size(F.filter(F.array_distinct(held), lambda text: F.pmod(F.xxhash64(text), F.lit(places)) == place))
+
+
+def _texts(c: str) -> Column:
+    return F.coalesce(F.filter(qcol(c), lambda text: text.isNotNull()), F.array().cast("array<string>"))
+
+
+class NestedModel(StateModel):
+    """Adds numbers from nested columns: ``<c>_<field>``, and ``<c>_flags`` and ``<c>_unseen`` or ``<c>_0``, ``<c>_1`` and so on.
+
+    The nested columns themselves stay.
+    """
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        state = self.getState()
+        new = []
+        for name, (c, field) in state.get("fields", {}).items():
+            value = qcol(c)[field].cast("double")
+            new.append(F.coalesce(F.when(~F.isnan(value), value), F.lit(state["means"][name]).cast("double")).alias(name))
+        for c, texts in state.get("texts", {}).items():
+            known = F.array(*map(F.lit, texts)).cast("array<string>")
+            new += [_flags(_texts(c), known).alias(f"{c}_flags"), F.size(F.array_except(_texts(c), known)).alias(f"{c}_unseen")]
+        for c, places in state.get("hashed", {}).items():
+            new += [_hashed_to(_texts(c), i, places).alias(f"{c}_{i}") for i in range(places)]
+        return df.select("*", *new)
+
+    def outputs(self) -> dict[str, list[str]]:
+        """The new columns that each nested column gives."""
+        state, out = self.getState(), {}
+        for name, (c, _) in state.get("fields", {}).items():
+            out.setdefault(c, []).append(name)
+        return (out | {c: [f"{c}_flags", f"{c}_unseen"] for c in state.get("texts", {})}
+                | {c: [f"{c}_{i}" for i in range(places)] for c, places in state.get("hashed", {}).items()})
+
+    def report_rows(self):
+        return [(c, "other", "nested_features", ",".join(names), None) for c, names in self.outputs().items()]
+
+
 class SelectModel(StateModel):
     """Final column order; also carries the recipe's per-column ledger."""
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sparkscrub.jobs import sales, stops, survey
+from sparkscrub.jobs import deliveries, sales, stops, survey
 from tests.conftest import data_dir
 from tests.frames import assert_same_rows
 
@@ -46,6 +46,11 @@ CASES = {
     "detect_numeric_strings_stops": (stops.detect_numeric_strings_stops, stops.NUMERIC_TEXT_FLAGS_SQL),
     "detect_numeric_strings_head": (stops.detect_numeric_strings_head, stops.NUMERIC_TEXT_FLAGS_FIRST_500_SQL),
     "id_variant_groups_stops": (stops.id_variant_groups_stops, stops.OFFICER_VARIANTS_SQL),
+    "encode_high_cardinality_sales": (sales.encode_high_cardinality_sales, sales.PARCEL_AND_ADDRESS_CODES_SQL),
+    "previous_area_price_sales": (deliveries.previous_area_price_sales, deliveries.PREVIOUS_AREA_PRICE_SQL),
+    "refresh_saved_recipe_next": (deliveries.refresh_saved_recipe_next, deliveries.REFRESHED_RECIPE_SQL),
+    "nested_features_next": (deliveries.nested_features_next, deliveries.NESTED_FEATURES_SQL),
+    "recent_officer_fines_stops": (stops.recent_officer_fines_stops, stops.RECENT_OFFICER_FINES_SQL),
     "export_sales_chunks": (sales.export_sales_chunks, sales.CHUNKED_ROWS_SQL),
 }
 
