@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -169,6 +170,34 @@ def stripes(texts: DataFrame, sieves: list) -> DataFrame:
     return texts.mapInArrow(striped, "lang string, prefix string, part int, next array<string>, n array<long>")
 
 
+def merge_stripes(parts: DataFrame, least: int) -> DataFrame:
+    """``lang, prefix, next, n``: the stripes of all tasks added up word by word, without words seen less than ``least`` times.
+
+    All words after the empty prefix stay, since they add up to the number of words. A task holds one
+    part of one stripe at a time.
+    """
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, sums = None, Counter()
+        for batch in batches:
+            done = []
+            for *this, words, ns in zip(*(c.to_pylist() for c in batch.columns)):
+                if this != key:
+                    done.append((key, sums))
+                    key, sums = this, Counter()
+                for word, n in zip(words, ns):
+                    sums[word] += n
+            yield rows(done)
+        yield rows([(key, sums)])
+
+    def rows(done: list[tuple[list, Counter]]) -> pa.RecordBatch:
+        cells = [(key[0], key[1], word, n) for key, sums in done if key for word, n in sums.items() if n >= least or not key[1]]
+        columns = zip(*cells) if cells else [[]] * 4
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.string(), pa.int64()))], ["lang", "prefix", "next", "n"])
+
+    keys = ["lang", "prefix", "part"]
+    return parts.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(merged, "lang string, prefix string, next string, n long")
+
+
 def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", longest: int = 5, least: int = 100, covered: int = 100,
                  most: int = 2000) -> DataFrame:
     """The phrases of each language that are far more frequent than their parts suggest.
@@ -188,11 +217,7 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     sieves = []
     for _ in range(1, longest):
         sieves.append(spark.sparkContext.broadcast(next_sieve(texts, sieves, least)))
-    cells = (stripes(texts, sieves).repartition("lang", "prefix", "part")
-             .select("lang", "prefix", "part", F.inline(F.arrays_zip("next", "n")))
-             .groupBy("lang", "prefix", "part", "next").agg(F.sum("n").alias("n"))
-             .where((F.col("n") >= least) | (F.col("prefix") == "")))
-    cells = settle(cells, "stripes")
+    cells = settle(merge_stripes(stripes(texts, sieves), least), "stripes")
     words = cells.where("prefix = ''").groupBy("lang").agg(F.sum("n").alias("n"))
     phrase = F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next"))
     counted = cells.where((F.col("n") >= least) & (F.col("next") != "")).select("lang", "prefix", phrase.alias("phrase"), F.col("n").alias("a"))
