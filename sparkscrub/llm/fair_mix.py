@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from sparkscrub.functions import qcol
 from sparkscrub.llm.groups import settle
 
 WHITE = r"[\x20\x09-\x0D]+"
@@ -76,11 +77,11 @@ def fair_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     a row per input row: ``id_col``, ``source``, ``size`` in words and ``place``, its place in the
     queue. A row is taken once for each cut that is not before its place (see ``times_taken``).
 
-    The order is a hash of the id, so reruns agree. Rows with the same id share a place and are
+    The order is a hash of the id, a number or a text, so reruns agree. Rows with the same id share a place and are
     taken together. Null and empty texts have size 0 and follow their place. Null sources are a
     source of their own. Other columns are ignored.
     """
-    rows = settle(docs.select(F.col(id_col).cast("long").alias("id"), F.col(source_col).cast("string").alias("source"),
+    rows = settle(docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
                               word_count(text_col).alias("size")), "text-sizes")
     rows = rows.withColumn("place", F.struct(F.xxhash64(F.col("id"), F.lit(seed)).alias("hash"), "id"))
     targets = settle(share_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, budget_percent,
@@ -89,11 +90,14 @@ def fair_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     places = places.withColumn("part", F.shiftright(F.col("place.hash"), 54).cast("int"))
     queued = running_total(places, ["source"], "part", ["place"], "size", "queued")
     passes = (queued.alias("q").join(targets.alias("t"), F.col("q.source").eqNullSafe(F.col("t.source")))
-              .select("q.source", "place", "size", "queued", "source_size", "target")
+              .select("q.source", "place", "part", "size", "queued", "source_size", "target")
               .withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(most_passes - 1)))))
     finish = F.when(F.col("target") > 0, (F.col("queued") - F.col("size") / 2 + F.col("pass") * F.col("source_size")) / F.col("target"))
+    # Parts of time are even up to 2, then even in the logarithm: a source with a small target finishes late,
+    # and its many documents still spread over many parts. Sources without words are served first, in any order.
+    even = F.when(F.col("finish") <= 2, F.col("finish")).otherwise(F.log2("finish") + 1)
     timed = (passes.withColumn("finish", F.coalesce(finish, F.lit(0.0)))
-             .withColumn("time", F.least(F.floor(F.col("finish") * TIME_PARTS), F.lit(2 * TIME_PARTS)).cast("int")))
+             .withColumn("time", F.when(F.col("target") > 0, F.floor(even * TIME_PARTS)).otherwise(F.col("part") - TIME_PARTS).cast("int")))
     timed = settle(timed.select("source", "place", "size", "pass", "finish", "time"), "finish-times")
     budget = targets.agg(F.sum("target")).first()[0] or 0.0
     served = running_total(timed, [], "time", ["finish", "source", "pass", "place"], "size", "served")
@@ -111,11 +115,11 @@ def times_taken(place: str | Column = "place", cuts: str | Column = "cuts") -> C
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                     **settings: object) -> DataFrame:
-    """The mix itself: the rows of ``docs``, each as often as it is taken. Texts are not shuffled."""
+    """The mix itself: the rows of ``docs``, each as often as it is taken, with all their columns. Texts are not shuffled."""
     seed = settings.setdefault("seed", 11)
     sources, _ = fair_mix(docs, id_col, text_col, source_col, **settings)
-    cuts = sources.select(F.col("source").alias("_source"), "cuts")
-    place = F.struct(F.xxhash64(F.col(id_col).cast("long"), F.lit(seed)).alias("hash"), F.col(id_col).cast("long").alias("id"))
-    return (docs.withColumn("_place", place).join(cuts, F.col(source_col).cast("string").eqNullSafe(F.col("_source")))
-            .withColumn("_times", times_taken("_place")).where("_times > 0")
-            .withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*[docs[c] for c in docs.columns]))
+    place = F.struct(F.xxhash64(F.col(id_col), F.lit(seed)).alias("hash"), F.col(id_col).alias("id"))
+    rows = docs.select(F.struct(*map(qcol, docs.columns)).alias("row"), place.alias("place"), F.col(source_col).cast("string").alias("of"))
+    return (rows.join(sources.select("source", "cuts"), F.col("of").eqNullSafe(F.col("source")))
+            .withColumn("times", times_taken()).where("times > 0")
+            .withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*"))

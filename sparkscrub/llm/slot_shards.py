@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from sparkscrub.functions import qcol
+
 SLOTS = 8192
 
 
@@ -81,26 +83,32 @@ def shard_records(records: DataFrame, folder: str, shards: int = 40, id_col: str
 
     The slot map is written to ``folder`` as version 1. ``position`` counts a shard's records from
     0 without gaps, slot after slot; a slot is one task's work at most. Rows with equal ids share a
-    slot. A null id is a value like any other.
+    slot. A null id is a value like any other. Columns of ``records`` with the names of the three
+    new ones are replaced; all others stay.
     """
     spark = records.sparkSession
-    placed = records.withColumn("virtual_slot", slot_of(F.col(id_col), slots))
-    sizes = slot_sizes(placed, "virtual_slot", size_col)
+    kept = [c for c in records.columns if c not in ("virtual_slot", "shard", "position")]
+    placed = records.select(F.struct(*map(qcol, kept)).alias("record"), slot_of(F.col(id_col), slots).alias("virtual_slot"),
+                            F.col(id_col).alias("id"), F.col(size_col).alias("size"))
+    sizes = slot_sizes(placed, "virtual_slot", "size")
     shard_of = assign_slots(sizes, shards)
     save_map(spark, shard_of, folder, 1)
     before, offsets = [0] * shards, []
     for slot, _, rows in sizes:
         offsets.append((slot, shard_of[slot], before[shard_of[slot]]))
         before[shard_of[slot]] += rows
-    starts = spark.createDataFrame(offsets, "virtual_slot int, shard int, _start long")
-    place = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(id_col, size_col))
-    return (placed.withColumn("_place", place).join(F.broadcast(starts), "virtual_slot")  # one row per slot at most
-            .withColumn("position", F.col("_start") + F.col("_place") - 1).drop("_start", "_place"))
+    starts = spark.createDataFrame(offsets, "virtual_slot int, shard int, start long")
+    place = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("id", "size"))
+    return (placed.withColumn("place", place).join(F.broadcast(starts), "virtual_slot")  # one row per slot at most
+            .select("record.*", "virtual_slot", "shard", (F.col("start") + F.col("place") - 1).alias("position")))
 
 
 def write_shards(docs: DataFrame, slot_map: DataFrame, path: str, id_col: str = "doc_id", slots: int = SLOTS) -> None:
-    """Write whole records to one folder per shard, as the map says; slots are the unit of work."""
-    slotted = docs.withColumn("_slot", slot_of(F.col(id_col), slots))
-    chosen = slot_map.select(F.col("slot").alias("_slot"), "shard")
-    (slotted.join(F.broadcast(chosen), "_slot").repartition("shard", "_slot").drop("_slot")  # one row per slot at most
-     .write.partitionBy("shard").parquet(path))
+    """Write whole records to one folder per shard, as the map says; slots are the unit of work.
+
+    A column ``shard`` of ``docs`` gives way to the shard in the map.
+    """
+    kept = [c for c in docs.columns if c != "shard"]
+    slotted = docs.select(F.struct(*map(qcol, kept)).alias("record"), slot_of(F.col(id_col), slots).alias("slot"))
+    (slotted.join(F.broadcast(slot_map.select("slot", "shard")), "slot").repartition("shard", "slot")  # one row per slot at most
+     .select("record.*", "shard").write.partitionBy("shard").parquet(path))

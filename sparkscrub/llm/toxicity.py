@@ -49,31 +49,56 @@ def term_shares(text: str | None, known: dict[str, object]) -> dict[str, float]:
     return {term: float(np.log1p(100 * n / len(words))) for term, n in Counter(filter(known.__contains__, terms(words))).items()}
 
 
-def fit_ordinal(features: np.ndarray, grades: np.ndarray, levels: int, ridge: float = 0.1, rounds: int = 25) -> tuple[np.ndarray, np.ndarray]:
-    """Shared weights and one cut for each threshold, by Newton's method on the sum of the thresholds' log losses."""
-    rows, width = features.shape
-    weights, cuts = np.zeros(width), np.zeros(levels - 1)
+def grade_loss(score: np.ndarray, cuts: np.ndarray, grades: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Chances to reach each row's grade and to pass it, and minus the logarithm of their difference, the chance of the grade."""
+    bounds = np.r_[-np.inf, cuts, np.inf]
+    reach, passed = (1 / (1 + np.exp(np.clip(bounds[grades + k] - score, -500, 500))) for k in (0, 1))
+    return reach, passed, -np.log(np.maximum(reach - passed, 1e-300))
+
+
+def fit_ordinal(features: np.ndarray, grades: np.ndarray, levels: int, ridge: float = 0.1, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
+    """Shared weights and ordered cuts between grades that make the grades most likely (cumulative-link regression).
+
+    A grade's chance is that of passing the cut below it less that of passing the cut above. Newton's
+    method, with steps halved until the penalised likelihood grows and the cuts stay in order.
+    """
+    width, n_cuts = features.shape[1], levels - 1
+    penalty = np.r_[np.full(width, ridge), np.full(n_cuts, 1e-3)]
+    at = np.r_[np.zeros(width), np.linspace(0, 1, n_cuts)]
+
+    def loss(x: np.ndarray) -> float:
+        if (np.diff(x[width:]) <= 0).any():
+            return np.inf
+        return grade_loss(features @ x[:width], x[width:], grades)[2].sum() + (penalty * x * x).sum() / 2
+
+    now = loss(at)
     for _ in range(rounds):
-        score = features @ weights
-        slope, curve = np.zeros(width + levels - 1), np.diag(np.r_[np.full(width, ridge), np.full(levels - 1, 1e-3)])
-        slope[:width] = ridge * weights
-        slope[width:] = 1e-3 * cuts
-        for k in range(levels - 1):
-            chance = 1 / (1 + np.exp(np.clip(cuts[k] - score, -30, 30)))
-            error, spread = chance - (grades > k), chance * (1 - chance) + 1e-9
-            slope[:width] += features.T @ error
-            slope[width + k] -= error.sum()
-            cross = features.T @ spread
-            curve[:width, :width] += features.T @ (features * spread[:, None])
-            curve[:width, width + k] -= cross
-            curve[width + k, :width] -= cross
-            curve[width + k, width + k] += spread.sum()
+        reach, passed, _ = grade_loss(features @ at[:width], at[width:], grades)
+        chance = np.maximum(reach - passed, 1e-12)
+        low, high = reach * (1 - reach), passed * (1 - passed)
+        slope, curve = penalty * at, np.diag(penalty)
+        slope[:width] += features.T @ (reach + passed - 1)
+        curve[:width, :width] += features.T @ (features * (low + high)[:, None])
+        for k in range(n_cuts):
+            c, above, below = width + k, grades == k + 1, grades == k  # rows whose lower or upper bound is this cut
+            slope[c] += (low / chance)[above].sum() - (high / chance)[below].sum()
+            curve[c, c] += ((low / chance) ** 2 - (1 - 2 * reach) * low / chance)[above].sum()
+            curve[c, c] += ((high / chance) ** 2 + (1 - 2 * passed) * high / chance)[below].sum()
+            cross = -features.T @ (low * above + high * below)
+            curve[:width, c] += cross
+            curve[c, :width] += cross
+            if k:
+                both = (low * high / chance**2)[below].sum()
+                curve[c, c - 1] -= both
+                curve[c - 1, c] -= both
         step = np.linalg.solve(curve, slope)
-        step *= min(1.0, 5 / max(np.abs(step).max(), 1e-9))
-        weights, cuts = weights - step[:width], cuts - step[width:]
-        if np.abs(step).max() < 1e-6:
+        while np.abs(step).max() > 1e-6 and not loss(at - step) < now:
+            step /= 2
+        if np.abs(step).max() <= 1e-6:
             break
-    return weights, np.sort(cuts)
+        at = at - step
+        now = loss(at)
+    return at[:width], at[width:]
 
 
 def train_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
@@ -118,7 +143,8 @@ def train_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                 [batch.column("id"), batch.column("label"), pa.array([[names[w] for w in c] for c in rows], pa.list_(pa.int32())),
                  pa.array([list(c.values()) for c in rows], pa.list_(pa.float64()))], ["id", "label", "words", "shares"])
 
-    rows = texts.mapInArrow(vectors, "id long, label int, words array<int>, shares array<double>").orderBy("id").toArrow().to_pylist()
+    kind = docs.schema[id_col].dataType.simpleString()
+    rows = texts.mapInArrow(vectors, f"id {kind}, label int, words array<int>, shares array<double>").orderBy("id").toArrow().to_pylist()
     features = np.zeros((len(rows), len(names)), np.float32)
     for i, row in enumerate(rows):
         features[i, row["words"]] = row["shares"]
