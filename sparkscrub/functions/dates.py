@@ -27,10 +27,10 @@ MONTH_NAMES = (
 )
 
 # Optional time after a space: H:m, H:m:s, or h:m followed by AM/PM.
-_TIME = r"(?: (\d{1,2}):(\d{1,2})(?::(\d{1,2}))?(?: ([AaPp][Mm]))?)?"
+_TIME = r"(?: (\d{1,2}):(\d{1,2})(?::(\d{1,2})| ([AaPp][Mm]))?)?"
 # ISO time: after 'T' or a space, with optional fraction and zone offset (ignored).
 _ISO_TIME = (
-    r"(?:(?:T| )(\d{1,2}):(\d{1,2})(?::(\d{1,2})(?:[.,]\d+)?)?(?: ([AaPp][Mm]))?"
+    r"(?:(?:T| )(\d{1,2}):(\d{1,2})(?::(\d{1,2})(?:[.,]\d+)?| ([AaPp][Mm]))?"
     r"(?:Z|[+-]\d{2}(?::?\d{2})?)?)?"
 )
 
@@ -41,8 +41,8 @@ _LAYOUTS = (
     (r"^(\d{4})/(\d{1,2})/(\d{1,2})" + _TIME + "$", "$1|$2|$3|$4|$5|$6|$7", False),  # yyyy/M/d
     (r"^(\d{1,2})/(\d{1,2})/(\d{4}|\d{2})" + _TIME + "$", "$3|$1|$2|$4|$5|$6|$7", True),  # M/d/y, d/M/y
     (r"^(\d{1,2})-(\d{1,2})-(\d{4}|\d{2})" + _TIME + "$", "$3|$1|$2|$4|$5|$6|$7", True),  # M-d-y, d-M-y
-    (r"^(\d{1,2}) ([A-Za-z]{3,9})\.? (\d{4}|\d{2})" + _TIME + "$", "$3|$2|$1|$4|$5|$6|$7", False),  # d MMM y
-    (r"^([A-Za-z]{3,9})\.? (\d{1,2}), (\d{4}|\d{2})" + _TIME + "$", "$3|$1|$2|$4|$5|$6|$7", False),  # MMM d, y
+    (r"^(\d{1,2}) ([A-Za-z]{3,9}) (\d{4}|\d{2})" + _TIME + "$", "$3|$2|$1|$4|$5|$6|$7", False),  # d MMM y
+    (r"^([A-Za-z]{3,9}) (\d{1,2}), (\d{4}|\d{2})" + _TIME + "$", "$3|$1|$2|$4|$5|$6|$7", False),  # MMM d, y
 )
 
 

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkscrub.functions import clean_number, normalize_id, parse_datetime_named
+from sparkscrub.functions import clean_number, normalize_id, parse_datetime, parse_datetime_named
 from sparkscrub.jobs import sqltext as _q
 from sparkscrub.jobs.sales import KEY, neighborhood_fill_recipe, sales
 from sparkscrub.jobs.tables import read
+from sparkscrub.operators.columns import drop_columns
 from sparkscrub.operators.history import previous_match
+from sparkscrub.operators.intake import append_new
 from sparkscrub.operators.period_profiles import merge_profiles, period_profiles, read_profiles
+from sparkscrub.operators.value_shares import distribution_shift, feature_importance
 from sparkscrub.operators.versions import latest_versions
 from sparkscrub.plans import AutoPrepare, NestedFeatures, chain_steps, drift_report, fitted_values, load_recipe, refresh_recipe, save_recipe
 from sparkscrub.session import fresh_folder
@@ -79,6 +82,49 @@ def rollup_profile_sales(spark: SparkSession, folder: str) -> DataFrame:
     return read_profiles(months.unionByName(years).unionByName(merge_profiles(years, F.lit("all"))))
 
 
+NUMBERS_AS_TEXT = {c: clean_number for c in ("sale_price", "land_square_feet", "gross_square_feet")}
+
+
+def distribution_shift_next(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each column of the later delivery has moved from the first, to tell whether a saved recipe still fits."""
+    old = sales(spark, folder)
+    columns = [c for c in old.columns if c not in (KEY, "sale_date", "received_at", "source_file", "tags", "coords")]
+    return distribution_shift(old, later_sales(spark, folder), columns, NUMBERS_AS_TEXT)
+
+
+def select_features_next(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns of the first delivery help to predict prices of the later one; the others are left out of a written copy."""
+    old = sales(spark, folder)
+    price = clean_number(F.col("sale_price"))
+    columns = [c for c in old.columns if c not in (KEY, "sale_price", "tags", "coords")]
+    found = feature_importance(old, later_sales(spark, folder), F.when(price > 0, F.ln(price)), columns, NUMBERS_AS_TEXT | {"sale_date": parse_datetime})
+    location = fresh_folder(spark, "feature-importance")
+    found.write.parquet(location)
+    found = spark.read.parquet(location)
+    drop_columns(old, [r["column_name"] for r in found.where("not important").collect()]).write.parquet(fresh_folder(spark, "selected-features"))
+    return found
+
+
+def take_in(delivery: DataFrame, recipe: str, prepared: str, quarantine: str) -> tuple[DataFrame, DataFrame]:
+    """Prepare a delivery with a saved recipe and append it once: sales with a readable price to ``prepared``, others to ``quarantine``.
+
+    Only the latest version of each sale is taken. Returns both tables as they stand afterwards.
+    """
+    version = ["received_at", "source_file"]
+    price = clean_number(F.col("sale_price"))
+    ready = load_recipe(recipe, delivery.sparkSession).transform(delivery.withColumn("label", price))
+    ready = latest_versions(ready.select(KEY, F.col("label").isNotNull().alias("accepted"), "label", "year_built", "total_units", "neighborhood_index", *version),
+                            [KEY], version)
+    return append_new(ready.where("accepted"), prepared, [KEY, *version]), append_new(ready.where("not accepted"), quarantine, [KEY, *version])
+
+
+def take_in_sales_next(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sale of the later delivery as it was taken in by a recipe saved after the first one."""
+    recipe = save_recipe(neighborhood_fill_recipe(sales(spark, folder)), fresh_folder(spark, "recipe"))
+    accepted, others = take_in(later_sales(spark, folder), recipe, fresh_folder(spark, "prepared-sales"), fresh_folder(spark, "quarantined-sales"))
+    return accepted.unionByName(others)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _BOTH = "(SELECT * FROM property_sales UNION ALL BY NAME SELECT * FROM property_sales_next)"

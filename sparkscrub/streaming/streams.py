@@ -96,20 +96,24 @@ def apply_recipe_stream(spark: SparkSession, model, source: str, output: str, ch
 
 def profile_missing_stream(spark: SparkSession, source: str, output: str, checkpoint: str, schema: T.StructType,
                            threshold: float = 30.0, tokens: Sequence[str] = DEFAULT_MISSING_TOKENS,
-                           max_files_per_trigger: int = 1) -> None:
+                           max_files_per_trigger: int = 1, fields: bool = False) -> None:
     """Running missing-value profile: one state row of counts, published after every batch.
 
     The counts live in Spark's checkpointed state store, so a restart continues them.
     Each batch's full profile (one row per column) is written to its own batch folder;
-    the latest committed folder is the current profile.
+    the latest committed folder is the current profile. ``fields`` adds a row for each field
+    of struct columns, named ``column.field``, which is missing where its struct is.
     """
     stream = file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
-    names = [f.name for f in schema.fields]
+    cells = {f.name: (qcol(f.name), f.dataType) for f in schema.fields}
+    if fields:
+        cells |= {f"{f.name}.{inner.name}": (qcol(f.name)[inner.name], inner.dataType)
+                  for f in schema.fields if isinstance(f.dataType, T.StructType) for inner in f.dataType.fields}
     counts = stream.agg(F.count(F.lit(1)).alias("row_count"),
-                        *[F.count_if(is_missing(qcol(f.name), f.dataType, tokens)).alias(f"m{i}") for i, f in enumerate(schema.fields)])
+                        *[F.count_if(is_missing(cell, dtype, tokens)).alias(f"m{i}") for i, (cell, dtype) in enumerate(cells.values())])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        rows = F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(f"m{i}").alias("missing_count")) for i, n in enumerate(names)])
+        rows = F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(f"m{i}").alias("missing_count")) for i, n in enumerate(cells)])
         profile = batch.select("row_count", F.inline(rows)).select(
             "column_name", "missing_count", "row_count",
             F.try_divide(100.0 * F.col("missing_count"), F.col("row_count")).alias("missing_pct"),
@@ -132,6 +136,41 @@ def spell_fix_stream(spark: SparkSession, source: str, dictionary: DataFrame, ou
     run_available(chosen.writeStream.option("checkpointLocation", checkpoint).foreachBatch(fix))
 
 
+def latest_versions_stream(spark: SparkSession, source: str, output: str, checkpoint: str, schema: T.StructType | str, key: str,
+                           order_by: Sequence[str], count_name: str, select: Callable[[DataFrame], DataFrame] = lambda df: df,
+                           max_files_per_trigger: int = 1) -> None:
+    """Keep the latest version of each ``key`` current while rows arrive in any order, however late.
+
+    Versions compare by ``order_by``, then by the other columns as they stand; ``count_name`` is the number of distinct
+    versions by ``order_by``, so copies count once. ``select`` turns arriving rows into the table's columns. The state
+    holds each key's latest row and the names of its versions. After every batch the keys it touched are written;
+    :func:`read_latest` gives the whole table.
+    """
+    rows = select(file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger))
+    others = [c for c in rows.columns if c not in (key, *order_by)]
+    version = F.struct(*map(qcol, order_by))
+    latest = rows.groupBy(qcol(key)).agg(F.max(F.struct(version.alias("version"), F.struct(*map(qcol, others)).alias("rest"))).alias("latest"),
+                                         F.size(F.collect_set(version)).cast("long").alias("count"))
+    held = {key: qcol(key), **{c: F.col("latest.version")[c] for c in order_by}, **{c: F.col("latest.rest")[c] for c in others}}
+    table = latest.select(*[held[c].alias(c) for c in rows.columns], F.col("count").alias(count_name))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, output, batch_id)
+
+    run_available(table.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish))
+
+
+def read_latest(spark: SparkSession, base: str, key: str) -> DataFrame | None:
+    """The current table of a stream that writes changed keys: each key's row from the last batch that has it."""
+    folders = committed_batches(spark, base)
+    if not folders:
+        return None
+    rows = spark.read.option("basePath", base).parquet(*folders)
+    names = [c for c in rows.columns if c not in (key, "batch", "attempt")]
+    newest = rows.groupBy(qcol(key)).agg(F.max_by(F.struct(*map(qcol, names)), F.col("batch").cast("long")).alias("_row"))
+    return newest.select(qcol(key), "_row.*")
+
+
 def read_batches(spark: SparkSession, base: str, latest_only: bool = False) -> DataFrame | None:
     folders = committed_batches(spark, base, latest_only)
     if not folders:

@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from sparkscrub.operators import profile_missing
-from sparkscrub.streaming import clean_stops_stream, profile_missing_stream
+from sparkscrub.streaming import clean_stops_stream, latest_versions_stream, profile_missing_stream, read_latest
 from sparkscrub.streaming.streams import read_batches
 from tests.conftest import data_dir
 
@@ -58,3 +58,26 @@ def test_running_profile_equals_batch(spark):
     profile_missing_stream(spark, landing, out, ckpt, src.schema)
     got = read_batches(spark, out, latest_only=True)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, profile_missing(src, 30.0).collect()))
+
+
+def test_latest_versions_do_not_depend_on_arrival(spark):
+    rows = [(k, at, f"f{at % 3}", None if at % 5 == 0 else float(at)) for k in (1, 2, 3, None) for at in range(k or 4, 9)]
+    want = {(k, 8, "f2", 8.0, 9 - (k or 4)) for k in (1, 2, 3, None)}
+    df = spark.createDataFrame(rows + rows[:4], "stop_id int, at int, file string, x double")
+    slices = [(1, 4), (4, 6), (6, 9)]
+    for arriving in (slices, slices[::-1]):  # the second time, old versions come last
+        work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        landing, out, ckpt = (os.path.join(work, n) for n in ("landing", "out", "ckpt"))
+        for start, end in arriving:  # the stream stops and restarts after each file
+            df.where((F.col("at") >= start) & (F.col("at") < end)).coalesce(1).write.mode("append").parquet(landing)
+            latest_versions_stream(spark, landing, out, ckpt, df.schema, "stop_id", ["at", "file"], "n")
+        assert {tuple(r[c] for c in ("stop_id", "at", "file", "x", "n")) for r in read_latest(spark, out, "stop_id").collect()} == want
+
+
+def test_running_profile_of_struct_fields(spark):
+    df = spark.createDataFrame([((1.0, None),), (None,), ((float("nan"), "none"),)], "s struct<a double, b string>")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, out, ckpt = (os.path.join(work, n) for n in ("landing", "out", "ckpt"))
+    df.coalesce(1).write.parquet(landing)
+    profile_missing_stream(spark, landing, out, ckpt, df.schema, fields=True)
+    assert {r["column_name"]: r["missing_count"] for r in read_batches(spark, out, latest_only=True).collect()} == {"s": 1, "s.a": 2, "s.b": 3}
