@@ -80,7 +80,7 @@ def near_words(words: DataFrame, parts: int = PARTS) -> DataFrame:
     own, longer = keyed(size).withColumn("more", F.lit(0)), keyed(size - 1).withColumn("more", F.lit(1))
     a, b = own.alias("a"), own.unionByName(longer).alias("b")
     meet = (F.col("a.key") == F.col("b.key")) & ((F.col("b.more") == 1) | (F.col("a.word") < F.col("b.word")))
-    pairs = (a.join(b, meet & (F.levenshtein("a.word", "b.word", 1) == 1))
+    pairs = (a.join(b.hint("merge"), meet & (F.levenshtein("a.word", "b.word", 1) == 1))
              .select(F.col("a.word").alias("word"), F.col("b.word").alias("near")).distinct())
     return pairs.select(F.explode(F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near")))).alias("p")).select("p.*")
 
@@ -91,12 +91,15 @@ def spelling_forms(words: DataFrame, times: int = 10) -> DataFrame:
     A word's form is its most frequent near word (ties: the smallest in code-point order) if that is at
     least ``times`` as frequent, else null. Its root is where following forms ends, the word itself if it
     has no form. An empty table gives no rows.
+
+    All joins are sort-merge joins. A table of words is several times larger in memory than its file, so by
+    the file's size Spark would broadcast millions of words, which the driver may have no room for.
     """
     words = settle(words.select("word", "n"), "words")
-    near = near_words(words).join(words.select(F.col("word").alias("near"), "n"), "near")
+    near = near_words(words).join(words.select(F.col("word").alias("near"), "n").hint("merge"), "near")
     best = near.groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("n")).alias("n"), "near")).alias("best"))
     common = F.when(-F.col("best.n") >= times * F.col("n"), F.col("best"))
-    formed = settle(words.join(best, "word", "left").select("word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
+    formed = settle(words.join(best.hint("merge"), "word", "left").select("word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
                                                             common["near"].alias("form"), (-common["n"]).alias("form_n")), "forms")
     roots = formed.where("form is not null").select("word", F.col("form").alias("root"))
     # Each form is `times` as frequent as the word before, so chains are short; every join doubles the steps followed.
@@ -104,5 +107,5 @@ def spelling_forms(words: DataFrame, times: int = 10) -> DataFrame:
     steps = max(1, int(math.log(most, times)) + 1)
     for _ in range(math.ceil(math.log2(steps))):
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        roots = settle(roots.join(further, "root", "left").select("word", F.coalesce("further", "root").alias("root")), "roots")
-    return formed.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+        roots = settle(roots.join(further.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root")), "roots")
+    return formed.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

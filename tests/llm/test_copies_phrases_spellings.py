@@ -137,6 +137,13 @@ def test_spelling_forms_equal_brute_force(spark):
     assert spelling_forms(words.limit(0)).count() == 0
 
 
+def test_tables_of_words_are_never_broadcast(spark):
+    words = spark.range(50).selectExpr("concat('abcdefg', char(97 + id % 25)) AS word", "id * id + 2 AS n").dropDuplicates(["word"])
+    for joined in (spelling_forms(words), near_words(words)):
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_words_are_whole_runs_of_letters(spark):
     texts = ["Abcdefg abcdefG", "xabcdefg1abcdefg", "ÀBCDEFG àbcdefg ÀbcdefG", None, "", "short short", "abcdefgĀ", "a" * 50_000, "a" * 50_000]
     docs = spark.createDataFrame([(t, 1) for t in texts], "text string, n int")
