@@ -19,12 +19,18 @@ from pyspark.sql import types as T
 from sparkscrub.functions import DEFAULT_MISSING_TOKENS, clean_number, is_missing, normalize_id, qcol
 from sparkscrub.operators.spelling import correct_spelling
 
+BATCH_BYTES = 1 << 30
+
 
 def file_stream(spark: SparkSession, location: str, schema: T.StructType | str, file_format: str = "parquet",
-                max_files_per_trigger: int = 1) -> DataFrame:
-    """Files arriving under ``location``, read in arrival order with a declared schema."""
-    return (spark.readStream.schema(schema).format(file_format)
-            .option("maxFilesPerTrigger", max_files_per_trigger).load(location))
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Files arriving under ``location``, read in arrival order with a declared schema.
+
+    A micro-batch takes up to ``BATCH_BYTES`` of files, or ``max_files_per_trigger`` of them if given. Each batch
+    costs seconds whatever its size, so many small files must not become as many batches.
+    """
+    most = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
+    return spark.readStream.schema(schema).format(file_format).option(*most).load(location)
 
 
 def run_available(writer) -> None:
@@ -73,7 +79,7 @@ def committed_batches(spark: SparkSession, base: str, latest_only: bool = False)
 
 
 def clean_stops_stream(spark: SparkSession, source: str, output: str, checkpoint: str, schema: T.StructType | str,
-                       max_files_per_trigger: int = 1) -> None:
+                       max_files_per_trigger: int | None = None) -> None:
     """Per stop: normalised officer key and the fine as a number, appended to ``output``."""
     stream = file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
     cleaned = stream.select("stop_id", normalize_id(F.col("officer_ref")).alias("officer_key"),
@@ -84,7 +90,7 @@ def clean_stops_stream(spark: SparkSession, source: str, output: str, checkpoint
 
 def apply_recipe_stream(spark: SparkSession, model, source: str, output: str, checkpoint: str,
                         schema: T.StructType | str, columns: Sequence[str] | None = None,
-                        max_files_per_trigger: int = 1) -> None:
+                        max_files_per_trigger: int | None = None) -> None:
     """Apply a fitted recipe to arriving files with its frozen statistics; nothing is refitted."""
     stream = file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
     out = model.transform(stream)
@@ -96,7 +102,7 @@ def apply_recipe_stream(spark: SparkSession, model, source: str, output: str, ch
 
 def profile_missing_stream(spark: SparkSession, source: str, output: str, checkpoint: str, schema: T.StructType,
                            threshold: float = 30.0, tokens: Sequence[str] = DEFAULT_MISSING_TOKENS,
-                           max_files_per_trigger: int = 1, fields: bool = False) -> None:
+                           max_files_per_trigger: int | None = None, fields: bool = False) -> None:
     """Running missing-value profile: one state row of counts, published after every batch.
 
     The counts live in Spark's checkpointed state store, so a restart continues them.
