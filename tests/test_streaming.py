@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sparkscrub.operators import profile_missing
 from sparkscrub.streaming import clean_stops_stream, latest_versions_stream, profile_missing_stream, read_latest
-from sparkscrub.streaming.streams import read_batches
+from sparkscrub.streaming.streams import committed_batches, read_batches
 from tests.conftest import data_dir
 
 
@@ -81,3 +81,16 @@ def test_running_profile_of_struct_fields(spark):
     df.coalesce(1).write.parquet(landing)
     profile_missing_stream(spark, landing, out, ckpt, df.schema, fields=True)
     assert {r["column_name"]: r["missing_count"] for r in read_batches(spark, out, latest_only=True).collect()} == {"s": 1, "s.a": 2, "s.b": 3}
+
+
+def test_small_files_share_a_batch(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, out = os.path.join(work, "landing"), os.path.join(work, "out")
+    rows = spark.range(60).selectExpr("id % 20 AS k", "id AS v", "'x' AS w")
+    rows.repartition(12).write.parquet(landing)
+    latest_versions_stream(spark, landing, out, os.path.join(work, "ckpt"), rows.schema, "k", ["v"], "versions")
+    assert len(committed_batches(spark, out)) == 1
+    assert sorted(map(tuple, read_latest(spark, out, "k").collect())) == [(k, k + 40, "x", 3) for k in range(20)]
+    latest_versions_stream(spark, landing, out + "-2", os.path.join(work, "ckpt-2"), rows.schema, "k", ["v"], "versions", max_files_per_trigger=5)
+    assert len(committed_batches(spark, out + "-2")) == 3
+    assert read_latest(spark, out + "-2", "k").exceptAll(read_latest(spark, out, "k")).count() == 0
