@@ -13,6 +13,13 @@ NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # parsing dirty numbers: currency signs, thousands separators, '%' and spaces.
 _STRIP_PATTERN = r"[^a-zA-Z0-9.+-]"
 
+# NUMBER_PATTERN with characters to strip at any place. Nothing is tried twice, so long prose fails at its first letter.
+_GAP = _STRIP_PATTERN + "*+"
+_DIGITS = rf"(?:\d{_GAP})"
+_SIGN = rf"(?:[+-]{_GAP})?+"
+DIRTY_NUMBER_PATTERN = (rf"^{_GAP}{_SIGN}(?:{_DIGITS}++(?:\.{_GAP})?+{_DIGITS}*+|\.{_GAP}{_DIGITS}++)"
+                        rf"(?:[eE]{_GAP}{_SIGN}{_DIGITS}++)?+$")
+
 
 def parse_number(c: Column) -> Column:
     """The text as a double when it is a plain number as it stands, else NULL."""
@@ -22,9 +29,8 @@ def parse_number(c: Column) -> Column:
 def clean_number(c: Column) -> Column:
     """Strip symbols, keep signs, then parse: '$1,250.50' gives 1250.5, '-5' gives -5.0.
 
-    Letters survive the strip and a number holds no letter but an exponent's 'e', so
-    text with any other letter is rejected before the rewrite; long prose costs one
-    short scan instead of a full rewrite.
+    Letters survive the strip and a number holds no letter but an exponent's 'e'. The text is
+    tested as it stands, so only numbers are rewritten, and once.
     """
     text = c.cast("string")
-    return F.when(~text.rlike("[a-df-zA-DF-Z]"), parse_number(F.regexp_replace(text, _STRIP_PATTERN, "")))
+    return F.when(text.rlike(DIRTY_NUMBER_PATTERN), F.regexp_replace(text, _STRIP_PATTERN, "").try_cast("double"))

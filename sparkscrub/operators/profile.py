@@ -27,6 +27,8 @@ from sparkscrub.functions import (
     qcol,
 )
 from sparkscrub.functions.columns import is_flat, is_floating, is_numeric, is_string, is_temporal, role_of_type
+from sparkscrub.functions.dates import TIME_OF_DAY
+from sparkscrub.functions.numbers import DIRTY_NUMBER_PATTERN
 from sparkscrub.operators.impute import label_counts
 
 
@@ -88,11 +90,13 @@ def by_column(df: DataFrame, columns: Sequence[tuple[str, T.DataType]], fields,
 
     A table without rows gives every column a row too, with counts of 0 and no other measures.
     """
-    names = [n for n, _ in columns]
-    if not names:
-        return None
-    out = stacked(df, columns, fields).groupBy("column_name").agg(*[c.alias(k) for k, c in aggs.items()])
-    listed = df.sparkSession.range(0, len(names), 1, 1).select(
+    return listed_columns(stacked(df, columns, fields), [n for n, _ in columns], aggs) if columns else None
+
+
+def listed_columns(cells: DataFrame, names: Sequence[str], aggs: dict[str, Column]) -> DataFrame:
+    """Aggregates of stacked cells, one row for each of ``names`` in that order, found or not."""
+    out = cells.groupBy("column_name").agg(*[c.alias(k) for k, c in aggs.items()])
+    listed = cells.sparkSession.range(0, len(names), 1, 1).select(
         F.get(F.array(*[F.lit(n) for n in names]), F.col("id").cast("int")).alias("column_name"))
     counted = [F.when(F.col("__found").isNull(), F.lit(0).cast("bigint")).otherwise(F.col(f.name)).alias(f.name)
                if isinstance(f.dataType, T.LongType) else F.col(f.name) for f in out.schema.fields[1:]]
@@ -111,6 +115,39 @@ def distinct_text(c: Column, dt: T.DataType) -> Column:
     return c.cast("string")
 
 
+def tested_cells(df: DataFrame, columns: Sequence[tuple[str, T.DataType]], tokens: Sequence[str] = DEFAULT_MISSING_TOKENS) -> DataFrame:
+    """One row per cell: ``column_name``, ``v`` (its distinct text, NULL if missing), ``t`` (the same for text columns
+    only), and whether that text holds a web address (``url``), a date (``date``) or a number (``number``).
+
+    Only plain values are stacked. Each test is one expression after that, which stays small enough to be compiled
+    however many columns there are.
+    """
+    def fields(c: Column, dt: T.DataType) -> dict[str, Column]:
+        value = distinct_text(c, dt)
+        return {"is_text": F.lit(is_string(dt)), "v": F.when(~F.isnan(c), value) if is_floating(dt) else value}
+
+    v, t = F.col("v"), F.col("t")
+    present = stacked(df, columns, fields).select(
+        "column_name", "is_text", F.when(~(F.col("is_text") & is_missing(v, T.StringType(), tokens)), v).alias("v"))
+    return present.select("column_name", "v", F.when(F.col("is_text"), v).alias("t")).select(
+        "column_name", "v", "t",
+        # Looking for fixed characters first is much cheaper than a pattern, and most texts hold none.
+        (t.contains("http") & t.rlike(URL_PATTERN)).alias("url"),
+        F.when((t.contains("/") | t.contains("-")) & t.rlike(DATE_PATTERN), parse_datetime_named("t")).isNotNull().alias("date"),
+        (t.rlike(DIRTY_NUMBER_PATTERN) & ~(t.contains(":") & t.rlike(TIME_OF_DAY))).alias("number"),
+    )
+
+
+def cell_measures() -> dict[str, Column]:
+    """Counts over :func:`tested_cells` that decide what a column holds."""
+    v = F.col("v")
+    return {
+        "row_count": F.count(F.lit(1)), "missing_count": F.count_if(v.isNull()), "nonnull": F.count(v),
+        "lo": F.min(F.xxhash64(v)), "hi": F.max(F.xxhash64(v)), "short": F.min(F.length(v)), "long": F.max(F.length(v)),
+        "url_count": F.count_if("url"), "date_count": F.count_if("date"), "clean_count": F.count_if("number"),
+    }
+
+
 def profile_missing(df: DataFrame, threshold: float = 30.0, columns: Sequence[str] | None = None,
                     tokens: Sequence[str] = DEFAULT_MISSING_TOKENS) -> DataFrame:
     """Flag columns whose share of missing cells is at least ``threshold`` percent.
@@ -346,24 +383,9 @@ def profile_columns(df: DataFrame, sparse_threshold: float = 30.0, min_share: fl
     text). ``role`` is the first that fits: sparse, datetime, constant, url, numerical,
     categorical, or other for nested types.
     """
-    from sparkscrub.functions.dates import TIME_OF_DAY
-
     fields_all = [(f.name, f.dataType) for f in df.schema.fields]
-
-    def fields(c: Column, dt: T.DataType) -> dict[str, Column]:
-        present = ~is_missing(c, dt, tokens)
-        text = c if is_string(dt) else F.lit(None).cast("string")
-        return {"present": present, "v": F.when(present, distinct_text(c, dt)), "t": F.when(present, text)}
-
-    v, t = F.col("v"), F.col("t")
-    first = by_column(df, fields_all, fields, {
-        "row_count": F.count(F.lit(1)), "missing_count": F.count_if(~F.col("present")), "nonnull": F.count(v),
-        "lo": F.min(F.xxhash64(v)), "hi": F.max(F.xxhash64(v)), "short": F.min(F.length(v)), "long": F.max(F.length(v)),
-        "url_count": F.count_if(t.rlike(URL_PATTERN)),
-        "date_count": F.count_if(t.rlike(DATE_PATTERN) & parse_datetime_named("t").isNotNull()),
-        "plain_count": F.count(parse_number(t)),
-        "clean_count": F.count_if(~t.rlike(TIME_OF_DAY) & clean_number(t).isNotNull()),
-    }).collect()
+    first = listed_columns(tested_cells(df, fields_all, tokens), df.columns,
+                           {**cell_measures(), "plain_count": F.count(F.when(F.col("number"), parse_number(F.col("t"))))}).collect()
     stats = {r["column_name"]: r.asDict() for r in first}
     rows, numeric_cols = [], []
     for n, dt in fields_all:

@@ -26,14 +26,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkscrub.functions import (
-    DATE_PATTERN, DEFAULT_MISSING_TOKENS, URL_PATTERN, clean_number, is_missing, parse_datetime_named, qcol,
-)
+from sparkscrub.functions import DEFAULT_MISSING_TOKENS
 from sparkscrub.functions.columns import is_floating, is_numeric, is_string, is_temporal, role_of_type
-from sparkscrub.functions.dates import DATE_PART_SUFFIXES, TIME_OF_DAY
+from sparkscrub.functions.dates import DATE_PART_SUFFIXES
 from sparkscrub.operators.encode import fit_labels, most_frequent
 from sparkscrub.operators.impute import label_counts
-from sparkscrub.operators.profile import distinct_text
+from sparkscrub.operators.profile import cell_measures, tested_cells
 from sparkscrub.operators.skew import boxcox_lambdas, exact_distinct, numeric_summary, shift_for
 from sparkscrub.plans.estimators import NestedFeatures
 from sparkscrub.plans.stages import (
@@ -113,41 +111,26 @@ class AutoPrepare(ConfigEstimator):
     @staticmethod
     def _first_pass(df: DataFrame, work: list[str], types: dict, cfg: dict) -> dict[str, str]:
         """One scan over the stacked columns; every measure is one expression for all columns."""
-        tokens = cfg["tokens"]
         if not work:
             return {}
-        rows = []
-        for c in work:
-            dt, col = types[c], qcol(c)
-            present = ~is_missing(col, dt, tokens)
-            text = col if is_string(dt) else F.lit(None).cast("string")
-            rows.append(F.struct(F.lit(c).alias("column_name"), present.alias("present"),
-                                 F.when(present, distinct_text(col, dt)).alias("v"), F.when(present, text).alias("t")))
-        v, t = F.col("v"), F.col("t")
-        stats = (df.select(F.inline(F.array(*rows))).groupBy("column_name").agg(
-            F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("present")).alias("miss"), F.count(v).alias("nn"),
-            F.min(F.xxhash64(v)).alias("lo"), F.max(F.xxhash64(v)).alias("hi"),
-            F.min(F.length(v)).alias("short"), F.max(F.length(v)).alias("long"),
-            F.count_if(t.rlike(URL_PATTERN)).alias("url"),
-            F.count_if(t.rlike(DATE_PATTERN) & parse_datetime_named("t").isNotNull()).alias("date"),
-            F.count_if(~t.rlike(TIME_OF_DAY) & clean_number(t).isNotNull()).alias("num"),
-        ).collect())
+        stats = (tested_cells(df, [(c, types[c]) for c in work], cfg["tokens"]).groupBy("column_name")
+                 .agg(*[m.alias(k) for k, m in cell_measures().items()]).collect())
         r = {row["column_name"]: row for row in stats}
         roles = {}
         for c in work:
             dt, s = types[c], r.get(c)
-            rows_n = s["rows"] if s else 0
-            miss = s["miss"] if s else 0
+            rows_n = s["row_count"] if s else 0
+            miss = s["missing_count"] if s else 0
             present = rows_n - miss
             if rows_n > 0 and 100.0 * miss >= cfg["sparse_threshold"] * rows_n:
                 roles[c] = "sparse"
-            elif is_temporal(dt) or (is_string(dt) and present > 0 and s["date"] >= cfg["min_share"] * present):
+            elif is_temporal(dt) or (is_string(dt) and present > 0 and s["date_count"] >= cfg["min_share"] * present):
                 roles[c] = "datetime"
-            elif s and s["nn"] > 0 and s["lo"] == s["hi"] and s["short"] == s["long"]:
+            elif s and s["nonnull"] > 0 and s["lo"] == s["hi"] and s["short"] == s["long"]:
                 roles[c] = "constant"
-            elif is_string(dt) and present > 0 and s["url"] >= cfg["min_share"] * present:
+            elif is_string(dt) and present > 0 and s["url_count"] >= cfg["min_share"] * present:
                 roles[c] = "url"
-            elif is_numeric(dt) or (is_string(dt) and present > 0 and s["num"] > cfg["numeric_share"] * present):
+            elif is_numeric(dt) or (is_string(dt) and present > 0 and s["clean_count"] > cfg["numeric_share"] * present):
                 roles[c] = "numerical"
             else:
                 roles[c] = "categorical"

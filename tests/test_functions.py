@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,3 +103,11 @@ def test_idempotent(spark, expr):
     once = df.select(expr(F.col("v")).alias("v"))
     twice = once.select(expr(F.col("v")).alias("v"))
     assert once.collect() == twice.collect()
+
+
+def test_dirty_numbers_are_those_that_parse_once_stripped(spark):
+    texts = [("".join(t),) for n in range(6) for t in product("1.-e$\nx", repeat=n)]
+    stripped = F.when(~F.col("t").rlike("[a-df-zA-DF-Z]"), parse_number(F.regexp_replace("t", "[^a-zA-Z0-9.+-]", "")))
+    df = spark.createDataFrame(texts, "t string")
+    assert df.where(~clean_number(F.col("t")).eqNullSafe(stripped)).collect() == []
+    assert df.where(clean_number(F.col("t")).isNotNull()).count() > 100
