@@ -115,7 +115,7 @@ def distinct_text(c: Column, dt: T.DataType) -> Column:
     return c.cast("string")
 
 
-def tested_cells(df: DataFrame, columns: Sequence[tuple[str, T.DataType]], tokens: Sequence[str] = DEFAULT_MISSING_TOKENS) -> DataFrame:
+def examined_cells(df: DataFrame, columns: Sequence[tuple[str, T.DataType]], tokens: Sequence[str] = DEFAULT_MISSING_TOKENS) -> DataFrame:
     """One row per cell: ``column_name``, ``v`` (its distinct text, NULL if missing), ``t`` (the same for text columns
     only), and whether that text holds a web address (``url``), a date (``date``) or a number (``number``).
 
@@ -139,7 +139,7 @@ def tested_cells(df: DataFrame, columns: Sequence[tuple[str, T.DataType]], token
 
 
 def cell_measures() -> dict[str, Column]:
-    """Counts over :func:`tested_cells` that decide what a column holds."""
+    """Counts over :func:`examined_cells` that decide what a column holds."""
     v = F.col("v")
     return {
         "row_count": F.count(F.lit(1)), "missing_count": F.count_if(v.isNull()), "nonnull": F.count(v),
@@ -384,7 +384,7 @@ def profile_columns(df: DataFrame, sparse_threshold: float = 30.0, min_share: fl
     categorical, or other for nested types.
     """
     fields_all = [(f.name, f.dataType) for f in df.schema.fields]
-    first = listed_columns(tested_cells(df, fields_all, tokens), df.columns,
+    first = listed_columns(examined_cells(df, fields_all, tokens), df.columns,
                            {**cell_measures(), "plain_count": F.count(F.when(F.col("number"), parse_number(F.col("t"))))}).collect()
     stats = {r["column_name"]: r.asDict() for r in first}
     rows, numeric_cols = [], []

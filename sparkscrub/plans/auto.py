@@ -31,7 +31,7 @@ from sparkscrub.functions.columns import is_floating, is_numeric, is_string, is_
 from sparkscrub.functions.dates import DATE_PART_SUFFIXES
 from sparkscrub.operators.encode import fit_labels, most_frequent
 from sparkscrub.operators.impute import label_counts
-from sparkscrub.operators.profile import cell_measures, tested_cells
+from sparkscrub.operators.profile import cell_measures, examined_cells
 from sparkscrub.operators.skew import boxcox_lambdas, exact_distinct, numeric_summary, shift_for
 from sparkscrub.plans.estimators import NestedFeatures
 from sparkscrub.plans.stages import (
@@ -113,7 +113,7 @@ class AutoPrepare(ConfigEstimator):
         """One scan over the stacked columns; every measure is one expression for all columns."""
         if not work:
             return {}
-        stats = (tested_cells(df, [(c, types[c]) for c in work], cfg["tokens"]).groupBy("column_name")
+        stats = (examined_cells(df, [(c, types[c]) for c in work], cfg["tokens"]).groupBy("column_name")
                  .agg(*[m.alias(k) for k, m in cell_measures().items()]).collect())
         r = {row["column_name"]: row for row in stats}
         roles = {}

@@ -11,7 +11,7 @@ from sparkscrub.operators import (
     reduce_skew, reorder_columns, split_datetime,
 )
 from sparkscrub.operators.columns import flagged_names
-from sparkscrub.operators.profile import approx_distinct_profile, constant_flags, tested_cells
+from sparkscrub.operators.profile import approx_distinct_profile, constant_flags, examined_cells
 
 
 def col(spark, values, kind="string", name="c"):
@@ -136,7 +136,7 @@ def test_codes_rank_labels_by_count_then_text(spark):
 
 def test_cells_of_many_columns_are_tested_by_one_expression(spark, capsys):
     df = spark.createDataFrame([("1,5 ", " NA ", "2019-01-02", float("nan")), ("12:30", None, "http://a.b", 1.0)], "p string, q string, r string, x double")
-    cells = tested_cells(df, [(f.name, f.dataType) for f in df.schema.fields])
+    cells = examined_cells(df, [(f.name, f.dataType) for f in df.schema.fields])
     found = {(r.column_name, r.v): [k for k in ("url", "date", "number") if r[k]] for r in cells.collect()}
     assert found == {("p", "1,5 "): ["number"], ("p", "12:30"): [], ("q", None): [], ("r", "2019-01-02"): ["date"], ("r", "http://a.b"): ["url"],
                      ("x", None): [], ("x", "1.0"): []}
