@@ -23,7 +23,9 @@ def is_missing(c: Column, dtype: T.DataType, tokens: Sequence[str] = DEFAULT_MIS
     if is_string(dtype):
         if not tokens:
             return c.isNull()
-        return c.isNull() | F.lower(F.trim(c)).isin(*[t.lower() for t in tokens])
+        words, text = [t.lower() for t in tokens], F.trim(c)
+        # Lower case is never shorter, so most texts are too long for any token and need no lower-casing.
+        return c.isNull() | ((F.length(text) <= max(map(len, words))) & F.lower(text).isin(*words))
     if is_floating(dtype):
         return c.isNull() | F.isnan(c)
     return c.isNull()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_letters, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,8 +12,9 @@ from pyspark.sql import functions as F
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 # Everything but ASCII letters, digits, '.', '+' and '-' is stripped before
-# parsing dirty numbers: currency signs, thousands separators, '%' and spaces.
-_STRIP_PATTERN = r"[^a-zA-Z0-9.+-]"
+# parsing dirty numbers: currency signs, thousands separators, '%' and spaces. Java looks up
+# listed characters in one table, but tests ranges such as a-z one after the other.
+_STRIP_PATTERN = f"[^{ascii_letters}{digits}.+-]"
 
 # NUMBER_PATTERN with characters to strip at any place. Nothing is tried twice, so long prose fails at its first letter.
 _GAP = _STRIP_PATTERN + "*+"

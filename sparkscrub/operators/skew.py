@@ -24,7 +24,7 @@ def observed(df: DataFrame, name: str) -> Column:
     """The column as double with NaN read as NULL."""
     dt = df.schema[name].dataType
     d = qcol(name).cast("double")
-    return F.when(~F.isnan(d), d) if is_floating(dt) else d
+    return F.nanvl(d, F.lit(None).cast("double")) if is_floating(dt) else d
 
 
 def shift_for(minimum: float | None) -> float:
@@ -47,11 +47,17 @@ def minimums(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
 
 
 def numeric_summary(df: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
-    """Mean, minimum, skewness, observed count and approximate distinct count per column."""
+    """Mean, minimum, skewness, observed count and a least distinct count (at most 256) per column.
+
+    The least distinct count is the number of different hashes from 0 to 255, kept as bits of four numbers.
+    """
     x = F.col("x")
+    place = F.pmod(F.xxhash64(F.when(x == 0, F.lit(0.0)).otherwise(x)), F.lit(256)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
+    seen = [F.bit_count(F.bit_or(F.when(x.isNotNull() & place.between(64 * i, 64 * i + 63), bit))) for i in range(4)]
     return _per_column(df, columns, {
-        "mean": F.avg(x), "min": F.min(x), "skewness": F.when(F.stddev_pop(x) > 0, F.skewness(x)),
-        "count": F.count(x), "approx_distinct": F.approx_count_distinct(x, 0.02),
+        "mean": F.avg(x), "min": F.min(x), "skewness": F.skewness(x), "count": F.count(x),
+        "least_distinct": sum((F.coalesce(s, F.lit(0)) for s in seen), F.lit(0)),
     })
 
 
@@ -66,7 +72,7 @@ def log_value(x: Column, shift: float = 0.0, floor: float | None = None, digits:
     y = x + F.lit(shift) if shift else x
     if floor is not None:
         y = F.when(y <= 0, F.lit(floor)).otherwise(y)
-    return F.round(F.when(y > 0, F.ln(y)), digits)
+    return F.round(F.ln(y), digits)
 
 
 def boxcox_value(x: Column, lam: float, shift: float = 0.0, floor: float | None = None, digits: int = 2) -> Column:
@@ -79,18 +85,20 @@ def boxcox_value(x: Column, lam: float, shift: float = 0.0, floor: float | None
     return F.round(v, digits)
 
 
-def _stacked_doubles(df: DataFrame, columns: Sequence[str], shifts: dict[str, float] | None = None) -> DataFrame:
-    """(column_name, x) rows: each column's observed values as double, shifted if asked."""
-    rows = [F.struct(F.lit(c).alias("column_name"),
-                     (observed(df, c) + F.lit((shifts or {}).get(c, 0.0))).alias("x")) for c in columns]
+def _stacked_doubles(df: DataFrame, columns: Sequence[str], shifts: dict[str, float] | None = None,
+                     units: dict[str, float] | None = None) -> DataFrame:
+    """(column_name, x) rows: each column's observed values as double, shifted and then divided by a unit if asked."""
+    shifted = {c: observed(df, c) + F.lit((shifts or {}).get(c, 0.0)) for c in columns}
+    rows = [F.struct(F.lit(c).alias("column_name"), (x / F.lit(units[c]) if units else x).alias("x")) for c, x in shifted.items()]
     return df.select(F.inline(F.array(*rows)))
 
 
-def _per_column(df: DataFrame, columns: Sequence[str], aggs: dict[str, Column], shifts: dict[str, float] | None = None) -> dict[str, dict]:
+def _per_column(df: DataFrame, columns: Sequence[str], aggs: dict[str, Column], shifts: dict[str, float] | None = None,
+                units: dict[str, float] | None = None) -> dict[str, dict]:
     """Aggregates of each column's observed values, one expression per aggregate for all columns."""
     if not columns:
         return {}
-    rows = _stacked_doubles(df, columns, shifts).groupBy("column_name").agg(*[c.alias(k) for k, c in aggs.items()]).collect()
+    rows = _stacked_doubles(df, columns, shifts, units).groupBy("column_name").agg(*[c.alias(k) for k, c in aggs.items()]).collect()
     out = {c: {k: None for k in aggs} for c in columns}
     out.update({r["column_name"]: {k: r[k] for k in aggs} for r in rows})
     return out
@@ -102,7 +110,8 @@ def boxcox_lambdas(df: DataFrame, shifts: dict[str, float]) -> dict[str, float |
     With y the shifted values and g their geometric mean, the chosen power minimises
     the population variance of (y^lam - 1) / (lam * g^(lam - 1)) (g * ln y for 0);
     ties take the smaller power. Two aggregates over the stacked columns: geometric
-    means, then the variances of every candidate power.
+    means, then the variances of (y / g)^lam for every candidate power. Those of the
+    formula follow from them, as its other terms are the same for a whole column.
     """
     cols = list(shifts)
     if not cols:
@@ -114,18 +123,15 @@ def boxcox_lambdas(df: DataFrame, shifts: dict[str, float]) -> dict[str, float |
     out: dict[str, float | None] = {c: None for c in cols}
     if not known:
         return out
-    g = F.element_at(F.create_map(*[x for c in known for x in (F.lit(c), F.lit(geo[c]))]), F.col("column_name"))
-    aggs = {}
-    for j, lam in enumerate(BOXCOX_GRID):
-        z = g * F.ln(y) if lam == 0 else (F.pow(y, F.lit(lam)) - 1) / (F.lit(lam) * F.pow(g, F.lit(lam - 1)))
-        aggs[f"v{j}"] = F.var_pop(z)
-    r = _per_column(df, known, aggs, shifts)
+    aggs = {f"v{j}": F.var_pop(F.pow(y, F.lit(lam)) if lam else F.ln(y)) for j, lam in enumerate(BOXCOX_GRID)}
+    r = _per_column(df, known, aggs, shifts, geo)
     for c in known:
         best = None
         for j, lam in enumerate(BOXCOX_GRID):
             v = r[c][f"v{j}"]
             if v is None or math.isnan(v):
                 continue
+            v /= (lam or 1.0) ** 2
             if best is None or v < best[0]:
                 best = (v, lam)
         out[c] = None if best is None else best[1]

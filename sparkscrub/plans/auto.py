@@ -7,10 +7,10 @@ bounded label lists:
    text the shares that look like web addresses, dates or numbers. Each column gets
    the first role that fits: sparse, datetime, constant, url, numerical, categorical.
    Times of day such as 12:30:00 never count as numbers.
-2. One aggregate over the cast numbers: mean, minimum, skewness and an approximate
-   distinct count. Exact distinct counts are taken only for skewed columns whose
-   estimate lies near the distinct-value limit, and a Box-Cox power only for
-   left-skewed columns.
+2. One aggregate over the cast numbers: mean, minimum, skewness and a least distinct
+   count. Exact distinct counts are taken only for skewed columns whose least count
+   does not pass the distinct-value limit, and a Box-Cox power only for left-skewed
+   columns.
 3. One grouped count over the category columns gives both the modes and the
    frequency ranks used for encoding.
 
@@ -88,6 +88,7 @@ class AutoPrepare(ConfigEstimator):
                                    **{c: "other" for c in others}}}),
             SplitDatesModel({"columns": by_role["datetime"]}),
             UrlKeyModel({"columns": by_role["url"], "base_url": None}),
+            NullTokensModel({"columns": by_role["url"], "tokens": tokens}),
             NumberCastModel({"widen": widen, "clean": clean, "plain": [label] if label else []}),
         ]
         staged = PipelineModel(stages).transform(df)
@@ -97,9 +98,9 @@ class AutoPrepare(ConfigEstimator):
         stages.append(MeanFillModel.of(means))
         stages.append(SkewModel({"steps": steps}))
 
-        labels = fit_labels(label_counts(staged, cats, tokens), cats, fresh_folder(df.sparkSession, "labels")) if cats else {"sizes": {}}
+        labels = fit_labels(label_counts(staged, cats, tokens=None), cats, fresh_folder(df.sparkSession, "labels")) if cats else {"sizes": {}}
         if cfg["fill_categories"]:
-            stages.append(ModeFillModel({"modes": most_frequent(df.sparkSession, labels), "tokens": tokens}))
+            stages.append(ModeFillModel({"modes": most_frequent(df.sparkSession, labels), "tokens": []}))
         stages.append(EncodeModel(labels))
 
         parts = [f"{c}_{s}" for c in by_role["datetime"] for s in DATE_PART_SUFFIXES]
@@ -143,9 +144,8 @@ class AutoPrepare(ConfigEstimator):
         summary = numeric_summary(staged, numbers)
         thr, limit = cfg["skew_threshold"], cfg["min_distinct"]
         skewed = [c for c in numbers if summary[c]["skewness"] is not None and abs(summary[c]["skewness"]) > thr]
-        near = [c for c in skewed if summary[c]["approx_distinct"] <= 4 * limit]
-        distinct = {c: summary[c]["approx_distinct"] for c in skewed}
-        distinct.update(exact_distinct(staged, near))
+        distinct = {c: summary[c]["least_distinct"] for c in skewed}
+        distinct.update(exact_distinct(staged, [c for c in skewed if distinct[c] <= limit]))
         means = {c: summary[c] for c in numbers}
         steps = {}
         for c in skewed:
