@@ -57,6 +57,17 @@ def piece_ends(text: str, ids: np.ndarray, model: PieceModel) -> np.ndarray:
     return np.cumsum(lengths)
 
 
+def give_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches; after each, memory that Arrow no longer uses returns to the system.
+
+    Python workers outlive their tasks, and would keep it while other steps run beside them.
+    """
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def encode_spans(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode each whole text exactly as the SentencePiece library does, without begin and end ids.
 
@@ -99,5 +110,5 @@ def encode_spans(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col
                 start = end
 
     kind = docs.schema[id_col].dataType.simpleString()
-    spans = texts.mapInArrow(encoded, f"id {kind}, ids array<int>, starts array<int>, ends array<int>, decoded string")
+    spans = texts.mapInArrow(lambda batches: give_back(encoded(batches)), f"id {kind}, ids array<int>, starts array<int>, ends array<int>, decoded string")
     return spans.withColumnRenamed("id", id_col)
