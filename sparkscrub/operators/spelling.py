Spelling (correct_spelling_notes): drop dictionary words before the shuffle

Symptom: Correcting notes shuffled far more data than it read, mostly words that were spelt right.
Evidence: On 0.05 GB of sales 186 MB were shuffled; 120 MB of them were the 5.0 million words of all notes, sent to the join with their corrections.
Fix: An anti-join with the dictionary comes first, so only unknown words are shuffled. Spark broadcasts the dictionary only while it is below its threshold; a larger one is joined in the shuffle that was there before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 781 -> 520 s, shuffle 2.44 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.57 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 309 -> 151 MB; at 6 GB of input CPU 2854 -> 2009 s, shuffle 14.61 -> 3.18 GB, spill 0.61 -> 0.00 GB, read 3.39 -> 3.39 GB, longest task 33 -> 19 s, peak JVM execution memory of a task 911 -> 277 MB; with hot keys, at 1 GB of input CPU 689 -> 578 s, shuffle 2.44 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.57 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 309 -> 151 MB.

@@ -99,12 +99,14 @@ def corrections_by_text(texts: DataFrame, dictionary: DataFrame, max_distance: i
                         longest: int | None = None) -> DataFrame:
     """(key, fixes): for each distinct text with a misspelt token, its key and a map from such tokens to words.
 
-    Tokens are shuffled with the key of their text, never with the text itself.
+    Tokens are shuffled with the key of their text, never with the text itself. Dictionary words need no
+    correction, so they are dropped first; a dictionary that is small enough to broadcast does that without a shuffle.
     """
     split = F.filter(F.split(prepare_text(F.col("text")), " ", -1), lambda t: t.rlike(_CANDIDATE))
     tokens = texts.select(text_key(F.col("text")).alias("key"), F.explode(F.array_distinct(split)).alias("token"))
     fix = corrections(tokens, dictionary, max_distance, longest)
-    return (tokens.join(fix, "token").groupBy("key")
+    unknown = tokens.join(dictionary.select(F.col("word").cast("string")), F.col("token") == F.col("word"), "left_anti")
+    return (unknown.join(fix, "token").groupBy("key")
             .agg(F.map_from_entries(F.collect_set(F.struct("token", "word"))).alias("fixes")))
 
 

@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from sparkscrub.operators.spelling import correct_spelling, learn_dictionary
+from sparkscrub.operators.spelling import correct_spelling, corrections_by_text, learn_dictionary
 from tests.conftest import data_dir
 
 
@@ -82,3 +82,20 @@ def test_spelling_recipe_saves_and_applies_without_a_job(spark):
     loaded = load_recipe(location)
     direct = correct_spelling(survey, ["col1", "col2"], lexicon)
     assert sorted(map(tuple, loaded.transform(survey).collect()), key=repr) == sorted(map(tuple, direct.collect()), key=repr)
+
+
+def test_dictionary_words_are_dropped_before_the_shuffle(spark):
+    lexicon = spark.read.parquet(os.path.join(data_dir("sf0.001"), "lexicon.parquet"))
+    texts = spark.createDataFrame([("a small text",)], "text string")
+    plan = corrections_by_text(texts, lexicon)._jdf.queryExecution().executedPlan().toString().splitlines()
+    shuffled = next(i for i, line in enumerate(plan) if "Exchange hashpartitioning(token" in line)
+    assert "LeftAnti" in plan[shuffled + 1]
+
+
+def test_odd_rows_and_dictionaries(spark):
+    # Made-up rows for the test: repeated ids and texts, texts without letters, no text, and a dictionary with a null and a repeated word.
+    rows = [(1, "smal widget"), (1, "smal widget"), (None, "smal widget"), (2, ""), (3, " "), (4, None), (None, None), (5, "small  smal 42"), (6, "qwxyzq")]
+    dictionary = spark.createDataFrame([("small", 3), ("small", 3), ("widget", 2), (None, 9)], "word string, freq long")
+    got = correct_spelling(spark.createDataFrame(rows, "id int, t string"), ["t"], dictionary).collect()
+    words = {"small": 3, "widget": 2}
+    assert sorted(map(tuple, got), key=repr) == sorted([(i, brute_force(t, words)) for i, t in rows], key=repr)
