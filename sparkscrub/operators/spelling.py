Spelling (correct_spelling_notes): texts are shuffled under 8-byte keys

Symptom: What the spelling join still shuffled was in good part keys: 32 random bytes, which don't compress, for each text and each of its unknown words.
Evidence: 79 MB were shuffled on 0.05 GB of sales, and no text needs a key of its own: a word has the same correction in every text, so texts with equal keys can share their corrections.
Fix: The key is Spark's 64-bit hash of the text instead of its SHA-256.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 781 -> 520 s, shuffle 2.44 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.57 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 309 -> 151 MB; at 6 GB of input CPU 2854 -> 2009 s, shuffle 14.61 -> 3.18 GB, spill 0.61 -> 0.00 GB, read 3.39 -> 3.39 GB, longest task 33 -> 19 s, peak JVM execution memory of a task 911 -> 277 MB; with hot keys, at 1 GB of input CPU 689 -> 578 s, shuffle 2.44 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.57 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 309 -> 151 MB.

@@ -91,13 +91,16 @@ def corrections(tokens: DataFrame, dictionary: DataFrame, max_distance: int = MA
 
 
 def text_key(text: Column) -> Column:
-    """A short stand-in for a text when it is shuffled."""
-    return F.unhex(F.sha2(text, 256))
+    """A short stand-in for a text when it is shuffled; null for no text.
+
+    Texts may share a key: a token has the same correction in every text, so they can share their corrections too.
+    """
+    return F.when(text.isNotNull(), F.xxhash64(text))
 
 
 def corrections_by_text(texts: DataFrame, dictionary: DataFrame, max_distance: int = MAX_DISTANCE,
                         longest: int | None = None) -> DataFrame:
-    """(key, fixes): for each distinct text with a misspelt token, its key and a map from such tokens to words.
+    """(key, fixes): for each key of a text with a misspelt token, a map from such tokens to words.
 
     Tokens are shuffled with the key of their text, never with the text itself. Dictionary words need no
     correction, so they are dropped first; a dictionary that is small enough to broadcast does that without a shuffle.
@@ -115,14 +118,14 @@ def correct_spelling(df: DataFrame, columns: Sequence[str], dictionary: DataFram
     """Correct each column in place against ``dictionary`` (word, freq). NULL stays NULL.
 
     Each row looks up the corrections of its text and rebuilds the text itself. Rows without a
-    text get keys that match nothing and differ from row to row, so they spread over all tasks.
+    text get keys that differ from row to row, so they spread over all tasks; they stay null whatever they find.
     """
     cols = list(columns)
     if not cols:
         return df
     stacked = df.select(F.explode(F.array(*[qcol(c).cast("string") for c in cols])).alias("text"))
     found = corrections_by_text(stacked, dictionary, max_distance, longest)
-    spread = F.encode(F.xxhash64(*[qcol(f.name) for f in df.schema.fields if is_flat(f.dataType)]).cast("string"), "UTF-8")
+    spread = F.xxhash64(*[qcol(f.name) for f in df.schema.fields if is_flat(f.dataType)])
     out = df
     for i, c in enumerate(cols):
         fixes = found.select(F.col("key").alias(f"__k{i}"), F.col("fixes").alias(f"__f{i}"))

@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from sparkscrub.operators import spelling
 from sparkscrub.operators.spelling import correct_spelling, corrections_by_text, learn_dictionary
 from tests.conftest import data_dir
 
@@ -99,3 +100,12 @@ def test_odd_rows_and_dictionaries(spark):
     got = correct_spelling(spark.createDataFrame(rows, "id int, t string"), ["t"], dictionary).collect()
     words = {"small": 3, "widget": 2}
     assert sorted(map(tuple, got), key=repr) == sorted([(i, brute_force(t, words)) for i, t in rows], key=repr)
+
+
+def test_texts_that_share_a_key_keep_their_own_corrections(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "text_key", lambda text: F.lit(1).cast("long"))
+    dictionary = spark.createDataFrame([("small", 3), ("widget", 2)], "word string, freq long")
+    # Made-up notes for the test, with typos.
+    rows = [(1, "smal widget"), (2, "widgte smal"), (3, "small qwxyzq"), (4, None)]
+    got = correct_spelling(spark.createDataFrame(rows, "id int, t string"), ["t"], dictionary).collect()
+    assert sorted(map(tuple, got)) == [(1, "small widget"), (2, "widget small"), (3, "small qwxyzq"), (4, None)]
