Overlap join (op6_vertical_jaccard): the bar for frequent shingles no longer rises with every added text

Symptom: The data shuffled for comparing texts grew faster than the texts.
Evidence: From 0.10 to 0.51 GB shuffled data grew from 118 to 888 MB, as a power of 1.26 of the input. A shingle had to be in a fixed share of the sampled texts to count as frequent, so texts met on ever more common shingles: the sketches compared grew from 51,210 to 424,588.
Fix: A shingle is frequent if the sample holds it more often than shingles fall on a bit of the marking table on average. The sample is aggregated in its tasks and comes to the driver as a table of fixed size; frequent shingles are cut into fragments like rare ones.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 637 -> 636 s, shuffle 0.65 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 2.59 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 134 -> 169 MB; at 6 GB of input CPU 5910 -> 4243 s, shuffle 20.58 -> 6.82 GB, spill 0.00 -> 0.00 GB, read 26.52 -> 25.93 GB, longest task 34 -> 39 s, peak JVM execution memory of a task 503 -> 404 MB; with hot keys, at 0.6 GB of input CPU 924 -> 779 s, shuffle 0.84 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.84 GB, longest task 29 -> 17 s, peak JVM execution memory of a task 202 -> 168 MB.

@@ -20,13 +20,12 @@ from sparkscrub.llm.groups import components, each_block, in_blocks, settle, sma
 from sparkscrub.llm.shingles import mix, shingle_set
 
 SAMPLE_SHARE = 0.05
-RARER_THAN = 5000
 MARK_BITS = 24
 SKETCH_BITS = 1024
 BLOCK_TEXTS = 256
 BLOCK_SHINGLES = 1_000_000
 COUNTED_CELLS = 4_000_000
-#: Where the rare shingles' hashes are cut into fragments; the frequent ones are one more.
+#: Where the hashes of the rare shingles, and those of the frequent ones, are cut into fragments.
 FRAGMENT_EDGES = np.array([1, 2], np.uint64) * np.uint64(2**64 // 3)
 
 
@@ -49,24 +48,32 @@ def first_shingles(grams: np.ndarray, frequent: np.ndarray, percent: int) -> np.
     return rare[:wanted] if len(rare) >= wanted else np.concatenate((rare, late[:wanted - len(rare)]))
 
 
-def frequent_shingles(texts: DataFrame, words: int) -> np.ndarray:
-    """A table of ``2 ** MARK_BITS`` bits, set for the leading bits of shingles that many texts hold.
+def bit_words(marks: DataFrame, word: str, bit: str) -> DataFrame:
+    """Words of 64 bits, numbered by ``word``, in which the bits named by ``bit`` are set."""
+    return marks.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col(bit).cast("int"))).alias("_bits"))
 
-    Many means more than one in ``RARER_THAN`` of a random ``SAMPLE_SHARE`` of the texts. The table only
-    shapes the order, so neither the sample nor shingles with equal leading bits affect the result.
+
+def frequent_shingles(texts: DataFrame, words: int, shingles: int) -> np.ndarray:
+    """A table of ``2 ** MARK_BITS`` bits, set for the leading bits of shingles that are frequent in a random ``SAMPLE_SHARE`` of the texts.
+
+    Frequent means more often than the sampled shingles fall on a bit on average. While they are fewer
+    than the bits, a shingle that the sample holds at all is frequent; later the bar rises, so that the
+    table doesn't fill up. ``shingles`` is their number in all texts. The table only shapes the order, so
+    neither the sample nor shingles with equal leading bits affect the result.
     """
     def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch.column("text"):
-                yield pa.RecordBatch.from_arrays([pa.array((shingle_set(text.as_py(), words) >> np.uint64(64 - MARK_BITS)).view(np.int64))], ["mark"])
+            for start in range(0, batch.num_rows, 100):
+                grams = np.concatenate([shingle_set(text.as_py(), words) for text in batch.column("text").slice(start, 100)])
+                marks, times = np.unique((grams >> np.uint64(64 - MARK_BITS)).astype(np.int64), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(marks // 64), pa.array(marks % 64), pa.array(times)], ["word", "bit", "times"])
 
-    sample = settle(texts.sample(SAMPLE_SHARE, 3), "sampled-texts")
-    least = 3 + sample.count() // RARER_THAN
-    marks = sample.mapInArrow(leading, "mark long").groupBy("mark").count().where(F.col("count") >= least)
-    found = marks.select("mark").toArrow().column("mark").to_numpy()  # at most one for each bit of the table
-    bits = np.zeros(1 << MARK_BITS, np.uint8)
-    bits[found] = 1
-    return np.packbits(bits, bitorder="little")
+    least = 1 + int(SAMPLE_SHARE * shingles) // (1 << MARK_BITS)
+    marks = texts.sample(SAMPLE_SHARE, 3).mapInArrow(leading, "word long, bit long, times long").repartition("word")
+    found = bit_words(marks.groupBy("word", "bit").agg(F.sum("times").alias("times")).where(F.col("times") >= least), "word", "bit").toArrow()
+    table = np.zeros((1 << MARK_BITS) // 64, "<i8")
+    table[found.column("word").to_numpy()] = found.column("_bits").to_numpy()
+    return table.view(np.uint8)
 
 
 def parity_sketch(grams: np.ndarray) -> bytes:
@@ -133,8 +140,8 @@ def only_marked(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     def at(column: str) -> Column:
         return F.pmod(F.xxhash64(column), F.lit(1 << MARK_BITS))
 
-    words = (ids.select(at(ids.columns[0]).alias("_at")).groupBy(F.floor(F.col("_at") / 64).alias("_word"))
-             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("_at") % 64).cast("int"))).alias("_bits")))
+    marks = ids.select(at(ids.columns[0]).alias("_at")).select(F.floor(F.col("_at") / 64).alias("_word"), (F.col("_at") % 64).alias("_bit"))
+    words = bit_words(marks, "_word", "_bit")
     return (rows.withColumn("_at", at(id_col)).withColumn("_word", F.floor(F.col("_at") / 64)).join(F.broadcast(words), "_word")
             .where(F.call_function("getbit", F.col("_bits"), (F.col("_at") % 64).cast("int")) == 1).drop("_at", "_word", "_bits"))
 
@@ -200,7 +207,7 @@ def jaccard_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     found = settle(texts.mapInArrow(described, "id long, n_shingles long, same string, sketch binary"), "shingle-sets")
     classes = settle(found.where("same is not null and id is not null").groupBy("same").agg(
         F.min("id").alias("rep"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "equal-sets")
-    frequent = frequent_shingles(texts, words)
+    frequent = frequent_shingles(texts, words, found.agg(F.sum("n_shingles")).first()[0] or 0)
     first = only_marked(texts.where("id is not null"), classes.select("rep"), "id")  # copies needn't meet again
     keys = first.select("id", "text").mapInArrow(keyed, "key long, size long, id long")
     pairs = settle(keys.repartition("key").sortWithinPartitions("key", "size", "id").mapInArrow(met, "first long, rep long").distinct(), "texts-met")
@@ -222,8 +229,8 @@ def jaccard_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 for row, (block, rep, text) in enumerate(zip(*map(batch.column, ("block", "rep", "text")))):
                     grams = shingle_set(text.as_py(), words)
                     node = int(mix(mix(grams).sum(dtype=np.uint64, keepdims=True) + np.uint64(rep.as_py() % 2**64)).view(np.int64)[0])
-                    rare, late = in_order(grams, frequent)
-                    for place, part in enumerate([*np.split(rare, np.searchsorted(rare, FRAGMENT_EDGES)), late]):
+                    cut = [part for some in in_order(grams, frequent) for part in np.split(some, np.searchsorted(some, FRAGMENT_EDGES))]
+                    for place, part in enumerate(cut):
                         if len(part):
                             rows.append(row)
                             names.append(f"{block}/{place}")

@@ -7,9 +7,11 @@ from random import Random
 
 import numpy as np
 
+from sparkscrub.llm import jaccard_join as overlap_join
 from sparkscrub.llm.binary_codes import similar_vectors
 from sparkscrub.llm.groups import components, in_blocks
-from sparkscrub.llm.jaccard_join import jaccard_join, may_link, parity_sketch
+from sparkscrub.llm.jaccard_join import in_order, jaccard_join, may_link, parity_sketch
+from sparkscrub.llm.shingles import shingle_set
 
 
 def smallest_reachable(ids, links):
@@ -59,6 +61,23 @@ def test_sketches_keep_every_similar_pair_and_few_others():
         assert got.tolist() == [False, True, True][-len(sets):]
 
 
+def test_frequent_shingles_follow_the_sample_and_leave_room(spark, monkeypatch):
+    monkeypatch.setattr(overlap_join, "SAMPLE_SHARE", 1.0)
+    texts = [" ".join(f"w{row}x{i}" for i in range(12)) + " one common phrase" for row in range(600)] + [None, ""]
+    sets = [shingle_set(text, 3) for text in texts]
+    common = shingle_set("one common phrase", 3)
+
+    def late(rows: int) -> tuple[int, float]:
+        docs = spark.createDataFrame([(text,) for text in texts[:rows]], "text string")
+        table = overlap_join.frequent_shingles(docs, 3, sum(map(len, sets[:rows])))
+        return len(in_order(common, table)[1]), np.unpackbits(table).mean()
+
+    assert late(2)[0] == 1  # held by two texts only, but met in the sample
+    monkeypatch.setattr(overlap_join, "MARK_BITS", 10)
+    marked, filled = late(602)  # many times as many shingles as bits
+    assert marked == 1 and 0.2 < filled < 0.7
+
+
 def test_jaccard_join_equals_brute_force(spark):
     rng = Random(3)
     texts = [None, "", " \n", "one", "ONE", "one two", "one\ttwo", "é É", "É é"]
