Similar vectors (op1_iterative_quantisation): small blocks are converted together, and a pair is linked once

Symptom: Linking vectors used far more CPU than their comparison needs, most of it in Python.
Evidence: Comparing blocks was the slowest step, 27 s of tasks for 0.02 GB. Most blocks hold two or three vectors, and each paid for its own conversions from Arrow. Pairs that share several keys were linked again in each table.
Fix: Neighbouring small blocks are converted as one table of at most 1024 rows and then compared one by one as before. A pair is linked only in the first table where it meets, the one that already counted it.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 441 -> 311 s, shuffle 0.69 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.27 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 195 -> 126 MB; at 6 GB of input CPU 3423 -> 1693 s, shuffle 18.28 -> 17.24 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 2.77 GB, longest task 33 -> 30 s, peak JVM execution memory of a task 671 -> 419 MB; with hot keys, at 0.6 GB of input CPU 536 -> 396 s, shuffle 1.00 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.23 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkscrub.llm.groups import components, each_block, in_blocks, settle, smallest_linked
+from sparkscrub.llm.groups import components, each_block, in_blocks, settle, small_blocks_together, smallest_linked
 
 KEY_BITS = 16
 BLOCK_VECTORS = 1024
@@ -105,25 +105,32 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     blocks = in_blocks(met, ["g", "place", "key"], "rep", "one", BLOCK_VECTORS, BLOCK_VECTORS)
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in each_block(batches):
-            ids, copies = block.column("rep").to_numpy(), block.column("copies").to_numpy()
-            order = np.argsort(ids, kind="stable")
-            ids, copies = ids[order], copies[order]
-            unit = units(block.column("v").combine_chunks() if block.column("v").num_chunks != 1 else block.column("v").chunk(0))[order]
-            keys = np.stack(block.column("keys").to_numpy())[order]
-            chunk = block.column("chunk").to_numpy()[order]
-            links = unit @ unit.T >= threshold
-            np.fill_diagonal(links, False)
-            if block.column("cross")[0].as_py():
-                links &= chunk[:, None] != chunk[None, :]
-            some = np.flatnonzero(links.any(axis=1))
-            if len(some):
-                # A pair may meet in several tables; it counts in the first of them.
-                first = links.copy()
-                for earlier in keys[:, :block.column("place")[0].as_py()].T:
-                    first &= earlier[:, None] != earlier
-                counts = first @ copies
-                yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (ids, ids[smallest_linked(links)], counts)], ["a", "b", "n"])
+        """Links of each block. A pair may meet in several tables; it counts, and is linked, in the first of them."""
+        for several in small_blocks_together(each_block(batches), BLOCK_VECTORS):
+            several = several.combine_chunks()
+            _, block = np.unique(several.column("block").to_numpy(), return_inverse=True)
+            ids = several.column("rep").to_numpy()
+            order = np.lexsort((ids, block))
+            ids, copies, places, chunks, cross = (several.column(c).to_numpy()[order] for c in ("rep", "copies", "place", "chunk", "cross"))
+            unit = units(several.column("v").chunk(0))[order]
+            keys = np.stack(several.column("keys").to_numpy())[order]
+            edges = np.flatnonzero(np.diff(block[order], prepend=-1, append=-1))
+            found = []
+            for start, end in zip(edges[:-1], edges[1:]):
+                here = slice(start, end)
+                links = unit[here] @ unit[here].T >= threshold
+                np.fill_diagonal(links, False)
+                if cross[start]:
+                    links &= chunks[here, None] != chunks[None, here]
+                for earlier in keys[here, :places[start]].T:
+                    if not links.any():
+                        break
+                    links &= earlier[:, None] != earlier
+                some = np.flatnonzero(links.any(axis=1))
+                if len(some):
+                    found.append([x[some] for x in (ids[here], ids[here][smallest_linked(links)], links @ copies[here])])
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["a", "b", "n"])
 
     links = settle(blocks.join(indexed.select("rep", "g", "v", "copies", "keys"), ["rep", "g"])
                    .select("block", "rep", "v", "copies", "keys", "place", "chunk", "cross")

@@ -66,6 +66,20 @@ def each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def small_blocks_together(blocks: Iterable[pa.Table], most_rows: int) -> Iterator[pa.Table]:
+    """Put neighbouring blocks into one table while it has at most ``most_rows`` rows, so that columns are converted once for many."""
+    held: list[pa.Table] = []
+    rows = 0
+    for block in blocks:
+        if held and rows + block.num_rows > most_rows:
+            yield pa.concat_tables(held)
+            held, rows = [], 0
+        held.append(block)
+        rows += block.num_rows
+    if held:
+        yield pa.concat_tables(held)
+
+
 def smallest_linked(links: np.ndarray) -> np.ndarray:
     """For each node of a symmetric link matrix, the first node that it reaches by links."""
     reach = np.arange(len(links))

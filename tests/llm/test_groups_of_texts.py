@@ -6,10 +6,11 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 
 from sparkscrub.llm import jaccard_join as overlap_join
 from sparkscrub.llm.binary_codes import similar_vectors
-from sparkscrub.llm.groups import components, in_blocks
+from sparkscrub.llm.groups import components, each_block, in_blocks, small_blocks_together
 from sparkscrub.llm.jaccard_join import in_order, jaccard_join, may_link, parity_sketch
 from sparkscrub.llm.shingles import shingle_set
 
@@ -45,6 +46,15 @@ def test_every_pair_of_a_large_group_meets_in_one_block(spark):
     assert len(seen) == len(set(seen)) == 30 * 29 // 2 + 3
 
 
+def test_small_blocks_come_together_and_whole():
+    names = ["a"] * 2 + ["b"] * 3 + ["c"] * 9 + ["d"] + ["e"] * 4
+    rows = pa.table({"block": names, "row": range(len(names))})
+    got = [t.to_pydict() for t in small_blocks_together(each_block(rows.to_batches(max_chunksize=4)), 5)]
+    assert [sorted(set(t["block"])) for t in got] == [["a", "b"], ["c"], ["d", "e"]]
+    assert [row for t in got for row in t["row"]] == list(range(len(names)))
+    assert not list(small_blocks_together(each_block([]), 5))
+
+
 def shingles(text, n):
     words = (text or "").encode().lower().split()
     return {tuple(words[i:i + min(n, len(words))]) for i in range(len(words) - min(n, len(words)) + 1)} if words else set()
