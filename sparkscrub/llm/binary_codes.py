Similar vectors (op1_iterative_quantisation): vectors with shared keys are found once

Symptom: Spark counted and joined the keys of all vectors twice, which took most of its CPU.
Evidence: The join of keys with those that several vectors share was read once for the sizes of the groups and once for their members: two steps over 4.8 million rows each, on 0.02 GB.
Fix: The vectors with shared keys are written once, and both uses read them from there.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 441 -> 311 s, shuffle 0.69 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.27 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 195 -> 126 MB; at 6 GB of input CPU 3423 -> 1693 s, shuffle 18.28 -> 17.24 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 2.77 GB, longest task 33 -> 30 s, peak JVM execution memory of a task 671 -> 419 MB; with hot keys, at 0.6 GB of input CPU 536 -> 396 s, shuffle 1.00 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.23 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -101,7 +101,7 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     indexed = settle(classes.mapInArrow(keyed, "g string, rep long, copies long, v array<double>, keys array<int>"), "vector-keys")
     entries = indexed.select("g", "rep", F.posexplode("keys").alias("place", "key")).withColumn("one", F.lit(1))
     shared = entries.groupBy("g", "place", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    met = entries.join(shared, ["g", "place", "key"])
+    met = settle(entries.join(shared, ["g", "place", "key"]), "shared-keys")  # read twice: for the groups' sizes and their members
     blocks = in_blocks(met, ["g", "place", "key"], "rep", "one", BLOCK_VECTORS, BLOCK_VECTORS)
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 
+from sparkscrub.llm import binary_codes
 from sparkscrub.llm import jaccard_join as overlap_join
 from sparkscrub.llm.binary_codes import similar_vectors
 from sparkscrub.llm.groups import components, each_block, in_blocks, small_blocks_together
@@ -135,6 +136,19 @@ def test_similar_vectors_equal_brute_force_and_odd_vectors_stay_alone(spark):
     assert similar_vectors(vectors.limit(0)).count() == 0
 
 
+def test_vectors_with_shared_keys_are_found_once(spark, monkeypatch):
+    plans = []
+
+    def watched(members, *args):
+        plans.append(members._jdf.queryExecution().optimizedPlan().toString())
+        return in_blocks(members, *args)
+
+    monkeypatch.setattr(binary_codes, "in_blocks", watched)
+    vectors = spark.createDataFrame([(i, "a", [1.0, 0.001 * i]) for i in range(4)], "vec_id long, label string, embedding array<double>")
+    assert similar_vectors(vectors).count() == 4
+    assert len(plans) == 1 and "Join" not in plans[0]  # the blocks read their members twice
+
+
 def test_pairs_just_above_the_threshold_meet_outside_the_fit_sample(spark):
     rng = np.random.default_rng(8)
     rows, bands = [], (0.931, 0.94, 0.96)
